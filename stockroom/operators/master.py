@@ -71,6 +71,17 @@ def bad_formats(df: DataFrame, contract: MasterContract) -> DataFrame:
     return typed.select(F.col(contract.key).alias("source_id"), F.explode(arr).alias("column_name"))
 
 
+def value_rule_failed(contract: MasterContract, as_of) -> Column:
+    """A typed row breaks a value rule: a null required value, a negative number or a future date."""
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    failed = F.col("negative")
+    for c in contract.columns:
+        failed = failed | F.col(c).isNull()
+    for c in contract.dates:
+        failed = failed | F.coalesce(F.col(c) > F.lit(as_of), F.lit(False))
+    return failed
+
+
 def judge_table(typed: DataFrame, contract: MasterContract, as_of, loaded_keys: DataFrame | None,
                 parent_keys: DataFrame | None) -> DataFrame:
     """Tag each typed row with its first failing reason (null when accepted).
@@ -79,14 +90,7 @@ def judge_table(typed: DataFrame, contract: MasterContract, as_of, loaded_keys:
     the accepted keys of the parent table (batch plus warehouse), column key_value.
     Adds ``passed_values``: true when the row passed the value and duplicate checks.
     """
-    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    null_req = F.lit(False)
-    for c in contract.columns:
-        null_req = null_req | F.col(c).isNull()
-    future = F.lit(False)
-    for c in contract.dates:
-        future = future | F.coalesce(F.col(c) > F.lit(as_of), F.lit(False))
-    t = typed.withColumn("reason", F.when(null_req | F.col("negative") | future, F.lit(FORBIDDEN_VALUE)))
+    t = typed.withColumn("reason", F.when(value_rule_failed(contract, as_of), F.lit(FORBIDDEN_VALUE)))
 
     key = contract.key
     clean = t.where(F.col("reason").isNull())

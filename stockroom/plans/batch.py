@@ -59,11 +59,16 @@ def as_date(v) -> dt.date:
     return v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
 
 
+def due_against(scanned: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Listing rows whose (file_name, size_bytes, modified_at) is not in the consumed set."""
+    c = consumed.select("file_name", "size_bytes", "modified_at").distinct()
+    return scanned.join(c, ["file_name", "size_bytes", "modified_at"], "left_anti")
+
+
 def due_files(inbox: Inbox, wh: Warehouse) -> DataFrame:
     """Scanned (.csv) listing rows not yet consumed by a committed batch."""
-    consumed = wh.consumed_files().select("file_name", "size_bytes", "modified_at")
     scanned = inbox.files.where(is_csv_name(F.col("file_name")))
-    return scanned.join(consumed, ["file_name", "size_bytes", "modified_at"], "left_anti")
+    return due_against(scanned, wh.consumed_files())
 
 
 def warehouse_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,7 +78,7 @@ def warehouse_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame], wh: Warehouse,
               as_of=None, run_time: dt.datetime | None = None, export_dir: str | None = None,
               stop_after: str | None = None, read_masters: bool = True,
-              source_problems: list[tuple[str, str, str]] | None = None) -> BatchResult:
+              source_problems: list[tuple[str, str, str]] | None = None, run_label: str = "batch") -> BatchResult:
     """Run one batch against the warehouse and return row counts per table and stage.
 
     ``stop_after`` names a warehouse table after whose write the run stops
@@ -116,7 +121,8 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     nothing = feed_extracted == 0 and sum(master_read.values()) == 0
     if nothing:
         milestones.append((NO_INPUT, "extract", "no rows in the inbox or the master increments"))
-        return _finish_empty(spark, wh, attempt, due, {}, counts, milestones, frames, audit, now)
+        return _finish_empty(spark, wh, attempt, due, {}, counts, milestones, frames, audit, now,
+                             run_label=run_label)
 
     # ---- transform --------------------------------------------------------
     judged = clean_masters(increments, as_of, warehouse_keys(committed))
@@ -156,7 +162,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
             counts[(t, "loaded")] = 0
         counts[("order_headers", "loaded")] = 0
         return _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frames, audit, now,
-                             stages={"tagged": tagged, "manifest": manifest, **judged})
+                             stages={"tagged": tagged, "manifest": manifest, **judged}, run_label=run_label)
 
     # ---- load -------------------------------------------------------------
     loaded = load_tables(wh, attempt, committed, batch_keys, feed_clean, stop_after)
@@ -168,7 +174,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     wh.write(attempt, "consumed_files", due.select("file_id", "file_name", "size_bytes", "modified_at"))
     if stop_after == "commit":
         raise StopBeforeCommit("stopped before the commit row")
-    wh.commit(attempt, "batch", now)
+    wh.commit(attempt, run_label, now)
     milestones.append((STAGE_DONE, "load", f"commit {attempt.commit_id}"))
 
     # ---- post-load --------------------------------------------------------
@@ -191,56 +197,74 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
 def load_tables(wh: Warehouse, attempt, committed: dict[str, DataFrame], accepted: dict[str, DataFrame],
                 feed_clean: DataFrame, stop_after: str | None = None) -> dict[str, int]:
     """Write the batch's rows into the six tables, parents first; returns rows written per table."""
-    spark = feed_clean.sparkSession
-    n: dict[str, int] = {}
+    n, lookup = load_masters(wh, attempt, committed, accepted, stop_after)
+    n.update(load_orders(wh, attempt, committed, feed_clean, lookup, stop_after))
+    return n
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        df = df.checkpoint()
-        n[name] = df.count()
-        wh.write(attempt, name, df)
-        if stop_after == name:
-            raise StopBeforeCommit(f"stopped after writing {name}")
-        return df
 
-    empty = {"regions": "region_id bigint, region_name string",
-             "resellers": "reseller_id bigint, reseller_name string, region_id bigint",
-             "products": "product_id bigint, product_name string, unit_cost decimal(18,4)",
-             "production": "production_id bigint, product_id bigint, quantity decimal(18,4), production_date date"}
+_EMPTY_MASTERS = {
+    "regions": "region_id bigint, region_name string",
+    "resellers": "reseller_id bigint, reseller_name string, region_id bigint",
+    "products": "product_id bigint, product_name string, unit_cost decimal(18,4)",
+    "production": "production_id bigint, product_id bigint, quantity decimal(18,4), production_date date",
+}
 
-    def batch(t: str) -> DataFrame:
-        if t in accepted:
-            return accepted[t]
-        return spark.createDataFrame([], empty[t])
 
-    put("regions", batch("regions").select("region_id", "region_name"))
-    put("resellers", batch("resellers").select("reseller_id", "reseller_name", "region_id"))
+def _put(wh: Warehouse, attempt, name: str, df: DataFrame, n: dict, stop_after: str | None) -> DataFrame:
+    df = df.checkpoint()
+    n[name] = df.count()
+    wh.write(attempt, name, df)
+    if stop_after == name:
+        raise StopBeforeCommit(f"stopped after writing {name}")
+    return df
+
 
+def load_masters(wh: Warehouse, attempt, committed: dict[str, DataFrame], accepted: dict[str, DataFrame],
+                 stop_after: str | None = None) -> tuple[dict[str, int], DataFrame]:
+    """Write regions, resellers, products (new product keys) and production (keyed to products).
+
+    Returns rows written per table and the product_id -> product_key lookup.
+    """
+    spark = wh.spark
+    n: dict[str, int] = {}
+
+    def batch(t: str) -> DataFrame:
+        return accepted[t] if t in accepted else spark.createDataFrame([], _EMPTY_MASTERS[t])
+
+    _put(wh, attempt, "regions", batch("regions").select("region_id", "region_name"), n, stop_after)
+    _put(wh, attempt, "resellers", batch("resellers").select("reseller_id", "reseller_name", "region_id"), n,
+         stop_after)
     new_products = batch("products").select("product_id", "product_name", "unit_cost")
     p_start = _max(committed["products"], "product_key")
-    p_buckets = bucket_count(accepted["products"].count() if "products" in accepted else 0)
-    written = put("products", assign_keys(new_products, "product_key", ["product_id"], ["product_id"], p_start,
-                                          p_buckets).select("product_key", "product_id", "product_name", "unit_cost"))
+    p_buckets = bucket_count(new_products.count())
+    written = _put(wh, attempt, "products", assign_keys(
+        new_products, "product_key", ["product_id"], ["product_id"], p_start, p_buckets).select(
+        "product_key", "product_id", "product_name", "unit_cost"), n, stop_after)
     keys = committed["products"].select("product_key", "product_id").unionByName(
         written.select("product_key", "product_id"))
     lookup = keys.groupBy("product_id").agg(F.max("product_key").alias("product_key"))
-
     production = batch("production").join(lookup, "product_id")
-    put("production", production.select(
-        "production_id", "product_key", loadable_quantity(F.col("quantity")).alias("quantity"), "production_date"))
+    _put(wh, attempt, "production", production.select(
+        "production_id", "product_key", loadable_quantity(F.col("quantity")).alias("quantity"),
+        "production_date"), n, stop_after)
+    return n, lookup
+
 
-    n_lines = feed_clean.count()
-    buckets = bucket_count(n_lines)
+def load_orders(wh: Warehouse, attempt, committed: dict[str, DataFrame], feed_clean: DataFrame,
+                lookup: DataFrame, stop_after: str | None = None) -> dict[str, int]:
+    """Write order headers and lines; each line attaches to the last-arrived header of its number."""
+    n: dict[str, int] = {}
+    buckets = bucket_count(feed_clean.count())
     headers = key_headers(split_order_headers(feed_clean), _max(committed["order_headers"], "order_key"), buckets)
-    headers = headers.checkpoint()
-    put("order_headers", headers.select("order_key", "order_number", "order_date", "reseller_id",
-                                        "first_file_id", "first_row_number"))
+    headers = _put(wh, attempt, "order_headers", headers, n, stop_after)
     chosen = chosen_headers(headers)
     lines = attach_lines(feed_clean, chosen).join(lookup, "product_id")
     lines = assign_keys(lines, "line_key", ["file_id", "row_number"], ["file_name", "file_id", "row_number"],
                         _max(committed["order_lines"], "line_key"), buckets)
-    put("order_lines", lines.select(
+    _put(wh, attempt, "order_lines", lines.select(
         "line_key", F.col("h_order_key").alias("order_key"), "product_key",
-        loadable_quantity(F.col("quantity")).alias("quantity"), "unit_price", "file_id", "row_number"))
+        loadable_quantity(F.col("quantity")).alias("quantity"), "unit_price", "file_id", "row_number"),
+        n, stop_after)
     return n
 
 
@@ -260,7 +284,8 @@ def _marks(judged: dict[str, DataFrame]) -> list[tuple[str, int]]:
     return out
 
 
-def _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frames, audit, now, stages=None):
+def _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frames, audit, now, stages=None,
+                  run_label="empty"):
     """Commit consumed files and marks of a batch that loads nothing; no refresh, no export."""
     for t in COUNT_TABLES:
         counts.setdefault((t, "rejected"), counts[(t, "extracted")])
@@ -268,7 +293,7 @@ def _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frame
     counts.setdefault(("order_headers", "loaded"), 0)
     wh.write(attempt, "marks", spark.createDataFrame(marks_rows or [], "source_table string, last_id bigint"))
     wh.write(attempt, "consumed_files", due.select("file_id", "file_name", "size_bytes", "modified_at"))
-    wh.commit(attempt, "empty", now)
+    wh.commit(attempt, run_label, now)
     frames.append(event_rows(spark, milestones, now))
     audit.append(frames, attempt.commit_id)
     return BatchResult(attempt.commit_id, attempt.batch_id, True, counts, None, True, stages or {})

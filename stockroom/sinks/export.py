@@ -69,7 +69,6 @@ def write_locale_csv(df: DataFrame, folder: str, file_name: str) -> str | None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a written export: line_no (1 = header) and line, without BOM or line end."""
     whole = spark.read.option("wholetext", True).text(path)
-    parts = whole.select(F.posexplode(F.split(F.regexp_replace("value", "^" + BOM, ""), "\n")).alias("i", "line"))
-    n = parts.agg(F.max("i")).first()[0]
-    return parts.where(~((F.col("i") == n) & (F.col("line") == ""))).select(
-        (F.col("i") + 1).cast("int").alias("line_no"), "line")
+    text = F.regexp_replace(F.regexp_replace("value", "^" + BOM, ""), "\n$", "")
+    parts = whole.select(F.posexplode(F.split(text, "\n")).alias("i", "line"))
+    return parts.select((F.col("i") + 1).cast("int").alias("line_no"), "line")

@@ -241,8 +241,16 @@ class FeedScan:
     rows: DataFrame   # extracted feed rows of accepted files
 
 
-def scan_inbox(inbox: Inbox) -> FeedScan:
+def scan_inbox(inbox: Inbox, materialize: bool = True) -> FeedScan:
+    """Manifest and extracted rows of an inbox.
+
+    With ``materialize`` the parsed lines are checkpointed once after their
+    single shuffle, so the manifest, the block offsets and the rows all read
+    them instead of re-reading, re-shuffling and re-splitting every line.
+    """
     blocked = blocked_lines(inbox)
+    if materialize:
+        blocked = blocked.drop("raw_line").checkpoint()
     stats = block_stats(blocked)
     manifest = file_manifest(inbox, blocked, stats)
     rows = extract_feed(data_rows(manifest, blocked, stats))
