@@ -91,7 +91,15 @@ def warehouse_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts per table and stage of one batch over the whole folder (fresh warehouse)."""
+    """Row counts per table and stage of one batch over the whole folder, from an empty warehouse.
+
+    The first call in a session builds the shared warehouse the reports read;
+    later calls run the batch again into a fresh warehouse.
+    """
+    lw = loaded_warehouse(spark, source_dir)
+    if lw.result is not None and not getattr(lw, "counted", False):
+        lw.counted = True
+        return lw.result.counts_frame(spark)
     wh, root = fresh_warehouse(spark, "etl")
     res = run_batch(spark, inbox(spark, source_dir), masters(spark, source_dir), wh, DEFAULT_AS_OF,
                     DEFAULT_RUN_TIME, root + "/export")

@@ -49,6 +49,10 @@ class BatchResult:
         return spark.createDataFrame(rows, "table_name string, stage string, row_count bigint")
 
 
+class _SkipRefresh(Exception):
+    """Internal: the caller refreshes reports itself after a series of batches."""
+
+
 class StopBeforeCommit(RuntimeError):
     """Raised by a run asked to stop after writing some tables, before its commit."""
 
@@ -78,7 +82,8 @@ def warehouse_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame], wh: Warehouse,
               as_of=None, run_time: dt.datetime | None = None, export_dir: str | None = None,
               stop_after: str | None = None, read_masters: bool = True,
-              source_problems: list[tuple[str, str, str]] | None = None, run_label: str = "batch") -> BatchResult:
+              source_problems: list[tuple[str, str, str]] | None = None, run_label: str = "batch",
+              refresh: bool = True) -> BatchResult:
     """Run one batch against the warehouse and return row counts per table and stage.
 
     ``stop_after`` names a warehouse table after whose write the run stops
@@ -97,12 +102,11 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     marks = wh.marks()
 
     # ---- extract ----------------------------------------------------------
-    due = due_files(inbox, wh).checkpoint()
+    due = due_files(inbox, wh)
     scan = scan_inbox(inbox.only_files(due))
     manifest = scan.manifest.checkpoint()
     feed_rows = scan.rows.checkpoint()
     increments = above_marks(masters, marks) if read_masters else {}
-    increments = {k: v.checkpoint() for k, v in increments.items()}
 
     frames.append(_file_events(manifest, now))
     master_read = {}
@@ -180,11 +184,15 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     # ---- post-load --------------------------------------------------------
     export_path = None
     try:
+        if not refresh:
+            raise _SkipRefresh()
         refreshed = post_load_refresh(spark, wh, export_dir, now)
         export_path = refreshed["export_path"]
         if refreshed["negative"] > 0:
             milestones.append((NEGATIVE_STOCK, "stock", f"{refreshed['negative']} products below zero"))
         milestones.append((STAGE_DONE, "post_load", "views, alert and export refreshed"))
+    except _SkipRefresh:
+        pass
     except Exception as e:  # the load is committed; a refresh failure is only logged
         milestones.append((STAGE_FAILED, "post_load", str(e).splitlines()[0][:200]))
 
