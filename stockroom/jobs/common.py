@@ -50,7 +50,7 @@ _STAGED: dict[str, object] = {}
 def _staged(spark: SparkSession, source_dir: str, label: str, build):
     """Build once per input and session; the result's frames are checkpointed, so later
     jobs over the same folder read the staged rows instead of re-parsing the inbox."""
-    key = label + ":" + _fingerprint(spark, source_dir, label)
+    key = spark.sparkContext.applicationId + ":" + label + ":" + _fingerprint(spark, source_dir, label)
     if key not in _STAGED:
         _STAGED[key] = build()
     return _STAGED[key]
@@ -127,8 +127,9 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     input files and the run date; reports read its committed tables.
     """
     key = _fingerprint(spark, source_dir, f"{as_of}|{WAREHOUSE_VERSION}")
-    if key in _LOADED:
-        return _LOADED[key]
+    cache_key = spark.sparkContext.applicationId + ":" + key
+    if cache_key in _LOADED:
+        return _LOADED[cache_key]
     root = work_root(spark, f"warehouse-{key}")
     wh = Warehouse(spark, root + "/wh")
     export_dir = root + "/export"
@@ -137,7 +138,7 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
         result = run_batch(spark, inbox(spark, source_dir), masters(spark, source_dir), wh, as_of,
                            DEFAULT_RUN_TIME, export_dir)
     loaded = Loaded(wh, result, export_dir)
-    _LOADED[key] = loaded
+    _LOADED[cache_key] = loaded
     return loaded
 
 

@@ -54,7 +54,8 @@ def write_locale_csv(df: DataFrame, folder: str, file_name: str) -> str | None:
     scratch = f"{folder.rstrip('/')}/_writing_{uuid.uuid4().hex}"
     (out.coalesce(1).write.option("sep", ";").option("header", True).option("quote", '"')
         .option("escape", '"').option("emptyValue", "").option("nullValue", "")
-        .option("lineSep", "\n").option("encoding", "UTF-8").csv(scratch))
+        .option("lineSep", "\n").option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False).csv(scratch))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(scratch)
