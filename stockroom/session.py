@@ -40,10 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession, sub: str) -> str:
-    """A folder for this library's durable intermediate tables, under the checkpoint folder."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder is configured: set spark.checkpoint.dir or call "
-            "sparkContext.setCheckpointDir() with a folder every executor can reach")
+    """A folder for this library's durable intermediate tables.
+
+    It lies under the checkpoint folder or, where none is named, under Spark's warehouse folder;
+    executors reach both.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(root.rstrip("/"), "stockroom", sub)
