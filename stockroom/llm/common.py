@@ -1,24 +1,9 @@
-"""What the corpus operators share: reading tables and keeping intermediate results."""
+"""What the corpus operators share."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.session import work_root
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """Write `df` once to the shared work folder and read it back.
-
-    The plan that follows starts at files which every executor reaches, so a lost executor costs
-    only the tasks it ran, and the planner knows the table's real size.
-    """
-    path = f"{work_root(df.sparkSession, 'llm')}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

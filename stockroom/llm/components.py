@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import saved
+from stockroom.staging import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stockroom.llm.common import saved, table
+from stockroom.llm.common import table
 from stockroom.llm.components import connected_components, find, hook
+from stockroom.staging import saved
 
 PIVOTS = 16
 #: Groups of more fingerprints than this are split by further bits before they are compared.
