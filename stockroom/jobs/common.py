@@ -22,6 +22,7 @@ from stockroom.session import work_root
 from stockroom.sinks.warehouse import Warehouse
 from stockroom.sources.inbox import FeedScan, Inbox, read_inbox_tables, scan_inbox
 from stockroom.sources.master import read_master_tables
+from stockroom.staging import saved
 
 # Run date of the standard batch: every date test is pinned to it, never to the clock.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -60,7 +61,7 @@ def scan(spark: SparkSession, source_dir: str) -> FeedScan:
     """The extract stage over the whole inbox, with manifest and rows checkpointed."""
     def build():
         sc = scan_inbox(inbox(spark, source_dir))
-        return FeedScan(sc.manifest.checkpoint(), sc.rows.checkpoint())
+        return FeedScan(saved(sc.manifest), saved(sc.rows))
     return _staged(spark, source_dir, "scan", build)
 
 
@@ -86,9 +87,9 @@ def clean_batch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> Cl
     """The whole inbox and all master rows judged against an empty warehouse, checkpointed."""
     def build():
         sc = scan(spark, source_dir)
-        judged = {t: df.checkpoint() for t, df in clean_masters(masters(spark, source_dir), as_of).items()}
+        judged = {t: saved(df) for t, df in clean_masters(masters(spark, source_dir), as_of).items()}
         d = domains(judged)
-        tagged = clean_feed(sc.rows, as_of, d["reseller"], d["product"]).checkpoint()
+        tagged = saved(clean_feed(sc.rows, as_of, d["reseller"], d["product"]))
         return CleanBatch(sc, judged, tagged)
     return _staged(spark, source_dir, f"clean:{as_of}", build)
 

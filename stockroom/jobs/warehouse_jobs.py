@@ -18,6 +18,7 @@ from stockroom.operators.orders import (
 from stockroom.plans.batch import StopBeforeCommit, run_batch
 from stockroom.sinks.audit import AuditLog
 from stockroom.sinks.warehouse import SCHEMAS, Warehouse
+from stockroom.staging import saved
 
 
 def wh_schema(name: str) -> str:
@@ -161,7 +162,7 @@ def constrained_master_append(spark: SparkSession, source_dir: str) -> DataFrame
             ptable = c.parent[1]
             parent = inserted[ptable].select(F.col(MASTER_BY_TABLE[ptable].key).alias("key_value"))
         ins, skipped = constrained_append(rows, c, None, parent)
-        inserted[c.table] = ins.checkpoint()
+        inserted[c.table] = saved(ins)
         part = skipped.select(F.lit(c.table).alias("table_name"), "source_id", "constraint")
         out = part if out is None else out.unionByName(part)
     return out

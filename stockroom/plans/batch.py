@@ -2,7 +2,7 @@
 
 The run reads the committed warehouse state once (marks, consumed files,
 loaded keys), judges the whole batch lazily, materialises the judged rows with
-``checkpoint()`` (every later count, event and load branches from them), writes
+``saved()`` (every later count, event and load branches from them), writes
 the six tables under a fresh commit id and writes the commit row last.
 """
 
@@ -29,6 +29,7 @@ from stockroom.sinks.export import export_name, write_locale_csv
 from stockroom.sinks.warehouse import Warehouse
 from stockroom.sources.inbox import Inbox, is_csv_name, scan_inbox
 from stockroom.sources.master import above_marks
+from stockroom.staging import saved
 
 FEED_TABLE = "order_lines"
 COUNT_TABLES = ["regions", "resellers", "products", "production", "order_lines"]
@@ -104,8 +105,8 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     # ---- extract ----------------------------------------------------------
     due = due_files(inbox, wh)
     scan = scan_inbox(inbox.only_files(due))
-    manifest = scan.manifest.checkpoint()
-    feed_rows = scan.rows.checkpoint()
+    manifest = saved(scan.manifest)
+    feed_rows = saved(scan.rows)
     increments = above_marks(masters, marks) if read_masters else {}
 
     frames.append(_file_events(manifest, now))
@@ -130,7 +131,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
 
     # ---- transform --------------------------------------------------------
     judged = clean_masters(increments, as_of, warehouse_keys(committed))
-    judged = {t: df.checkpoint() for t, df in judged.items()}
+    judged = {t: saved(df) for t, df in judged.items()}
     batch_keys = {t: df.where(F.col("reason").isNull()) for t, df in judged.items()}
 
     def domain(table: str, key: str) -> DataFrame:
@@ -143,8 +144,8 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
         return out.distinct()
 
     loaded_orders = committed["order_headers"].select("order_number")
-    tagged = clean_feed(feed_rows, as_of, domain("resellers", "reseller_id"),
-                        domain("products", "product_id"), loaded_orders).checkpoint()
+    tagged = saved(clean_feed(feed_rows, as_of, domain("resellers", "reseller_id"),
+                              domain("products", "product_id"), loaded_orders))
 
     frames.append(_feed_events(feed_rows, tagged, now))
     for c in MASTER_CONTRACTS:
@@ -219,7 +220,7 @@ _EMPTY_MASTERS = {
 
 
 def _put(wh: Warehouse, attempt, name: str, df: DataFrame, n: dict, stop_after: str | None) -> DataFrame:
-    df = df.checkpoint()
+    df = saved(df)
     n[name] = df.count()
     wh.write(attempt, name, df)
     if stop_after == name:

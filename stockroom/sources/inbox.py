@@ -24,6 +24,7 @@ from stockroom.contracts import (
 )
 from stockroom.functions.csv import clean_line, split_cells, unquote, unquote_all
 from stockroom.functions.text import fold_header
+from stockroom.staging import saved
 
 # Lines per numbering block; bounds the rows one window partition sorts.
 BLOCK_LINES = 1 << 16
@@ -250,7 +251,7 @@ def scan_inbox(inbox: Inbox, materialize: bool = True) -> FeedScan:
     """
     blocked = blocked_lines(inbox)
     if materialize:
-        blocked = blocked.drop("raw_line").checkpoint()
+        blocked = saved(blocked.drop("raw_line"))
     stats = block_stats(blocked)
     manifest = file_manifest(inbox, blocked, stats)
     rows = extract_feed(data_rows(manifest, blocked, stats))
