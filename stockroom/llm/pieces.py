@@ -8,7 +8,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ BLOCK_CHARS = 1_000_000
 _CHUNK = re.compile(r" *[^ ]+| +")
 #: Where no piece holds a letter beside something else, chunks may end there too.
 _FINE_CHUNK = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w ])+)| +")
+#: Private signs stand for single bytes once a text's own characters are spelt out.
+_BYTES = 0x10FF00
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -39,80 +41,108 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+class _Spelling(dict):
+    """For str.translate(): characters with a piece stay; others become one sign for each of their bytes."""
+
+    def __init__(self, known: set[str]):
+        self.known = known
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = out = c if c in self.known else "".join(chr(_BYTES + b) for b in c.encode())
+        return out
+
+
 class Lattices(dict):
     """The piece lattice of each chunk (spaces and the letters or other characters after them), filtered forwards.
 
     Pieces hold spaces at their start only, so a text's lattice is the chain of its chunks' lattices and
     may be sampled chunk by chunk. The edges that end in node v lie together, with keys v + (their
-    cumulated chance given v), so that one search for v + u draws an edge.
+    cumulated chance given v), so that one search for v + u draws an edge. New chunks are filtered together.
     """
 
     def __init__(self, model: SentencePieceProcessor, sharpness: float):
         ordinary = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(model.get_piece_size()) if model.is_byte(i)}
         # A BPE model's scores are merge ranks; by Zipf's law a piece's chance falls as its rank.
         whole = math.log(len(ordinary) + 1)
         self.weight = {model.id_to_piece(i).replace("▁", " "): (i, ((1 - model.get_score(i)) * whole) ** -sharpness) for i in ordinary}
-        self.rare = min(w for _, w in self.weight.values())
-        self.longest = max(map(len, self.weight))
         self.chunks = (_FINE_CHUNK if all(map(_FINE_CHUNK.fullmatch, self.weight)) else _CHUNK).findall
-        self.trie: dict = {}
-        for piece, found in self.weight.items():
-            at = self.trie
+        self.spelling = _Spelling({x for x in self.weight if len(x) == 1})
+        self.longest = max(map(len, self.weight))
+        rare = min(w for _, w in self.weight.values())
+        spelt = {chr(_BYTES + int(model.id_to_piece(i)[1:-1], 16)): (i, rare) for i in range(model.get_piece_size()) if model.is_byte(i)}
+        steps: dict[int, int] = {}  # the pieces' trie: node and character to node
+        ends = [(-1, 0.0)]
+        for piece, found in {**self.weight, **spelt}.items():
+            at = 0
             for c in piece:
-                at = at.setdefault(c, {})
-            at[""] = found
+                if (at << 21 | ord(c)) not in steps:
+                    steps[at << 21 | ord(c)] = len(ends)
+                    ends.append((-1, 0.0))
+                at = steps[at << 21 | ord(c)]
+            ends[at] = found
+        self.steps = np.array(sorted(steps))
+        self.next = np.array([steps[k] for k in self.steps.tolist()])
+        self.ends, self.weights = np.array([e[0] for e in ends], np.int32), np.array([e[1] for e in ends])
         self.reset()
 
     def reset(self) -> None:
         self.clear()
         self.start, self.end, self.key, self.prev, self.piece = array("i"), array("i"), array("d"), array("i"), array("i")
-        self.nodes = 0
+        self.nodes, self.new = 0, []
 
     def __missing__(self, chunk: str) -> int:
-        n, trie = len(chunk), self.trie
-        into: list[list] = [[] for _ in range(n + 1)]  # of each place in the chunk: weight, node before, piece
-        here, node = 1.0, self.nodes
-        self.start.append(node)
-        for at in range(n):
-            c = chunk[at]
-            if c not in self.weight:  # spelt in bytes, in a row of nodes of their own
-                spelt, last = c.encode(), node
-                for b in spelt[:-1]:
-                    self.nodes += 1
-                    self._node([(1.0, last, self.byte[b])], 1.0)
-                    last = self.nodes
-                into[at + 1].append((here * self.rare ** len(spelt), last, self.byte[spelt[-1]]))
-            end, step = at + 1, trie.get(c)
-            while step:
-                if "" in step:
-                    piece, weight = step[""]
-                    into[end].append((here * weight, node, piece))
-                if end == n:
-                    break
-                step = step.get(chunk[end])
-                end += 1
-            self.nodes += 1
-            node, edges = self.nodes, into[at + 1]
-            here = sum([e[0] for e in edges])
-            self._node(edges, here)
-            if not 1e-100 < here < 1e100:  # only the ratios of the sums still in use matter
-                for later in into[at + 2 : at + 2 + self.longest]:
-                    later[:] = [(w / here, *rest) for w, *rest in later]
-                here = 1.0
-            into[at + 1] = []
-        self.end.append(node)
-        self.nodes += 1
-        self[chunk] = found = len(self.start) - 1
-        return found
-
-    def _node(self, edges: list[tuple], total: float) -> None:
-        weights, prev, pieces = zip(*edges)
-        self.prev.extend(prev)
-        self.piece.extend(pieces)
-        if len(edges) > 1:
-            self.key.extend([self.nodes + x / total for x in list(accumulate(weights))[:-1]])
-        self.key.append(self.nodes + 1.0)
+        self[chunk] = kind = len(self)
+        self.new.append(chunk.translate(self.spelling))
+        return kind
+
+    def _filter_new(self) -> None:
+        """Build the lattices of the chunks met since the last call."""
+        sizes = np.fromiter(map(len, self.new), np.int64, len(self.new))
+        codes = np.frombuffer("".join(self.new).encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.new = []
+        chunk_end = np.repeat(np.cumsum(sizes), sizes)
+        live, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(live):
+            step = node << 21 | codes[live + length]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            on = self.steps[at] == step
+            live, node, length = live[on], self.next[at[on]], length + 1
+            piece = self.ends[node] >= 0
+            found.append((live[piece], np.full(piece.sum(), length), node[piece]))
+            on = live + length < chunk_end[live]
+            live, node = live[on], node[on]
+        begin, length, node = map(np.concatenate, zip(*found))
+        # A chunk has a node before each character and one at its end.
+        chunk = np.repeat(np.arange(len(sizes)), sizes)
+        first = np.cumsum(sizes + 1) - sizes - 1
+        begin, origin = begin + chunk[begin], first[chunk[begin]]
+        end = begin + length
+        order = np.argsort(end - origin, kind="stable")
+        steps = np.cumsum(np.bincount(end - origin))
+        sums, share = np.zeros(int(first[-1] + sizes[-1] + 1)), np.empty(len(end))
+        sums[first] = 1.0
+        for a, b in zip(steps, steps[1:]):
+            edges = order[a:b]
+            e, passing = end[edges], sums[begin[edges]] * self.weights[node[edges]]
+            np.add.at(sums, e, passing)
+            share[edges] = passing / sums[e]
+            low = np.unique(e[sums[e] < 1e-100])  # only the ratios of the sums still in use matter
+            if len(low):
+                scale, start = 1 / sums[low], first[np.searchsorted(first, low, "right") - 1]
+                for back in range(self.longest + 1):
+                    inside = low - back >= start
+                    sums[low[inside] - back] *= scale[inside]
+        order = np.argsort(end, kind="stable")
+        end, up_to = end[order], np.cumsum(share[order])
+        last = np.r_[end[1:] != end[:-1], True]
+        before = np.r_[0.0, up_to[last][:-1]][np.cumsum(last) - last]
+        self.key.frombytes((self.nodes + end + np.where(last, 1.0, np.clip(up_to - before, 0.0, 1.0))).tobytes())
+        self.prev.frombytes((self.nodes + begin[order]).astype(np.int32).tobytes())
+        self.piece.frombytes(self.ends[node[order]].tobytes())
+        self.start.frombytes((self.nodes + first).astype(np.int32).tobytes())
+        self.end.frombytes((self.nodes + first + sizes).astype(np.int32).tobytes())
+        self.nodes += len(sums)
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all texts in a row, and how many each text has; drawn backwards from the chunks' ends."""
@@ -123,6 +153,8 @@ class Lattices(dict):
         kinds = np.fromiter(map(self.__getitem__, chain.from_iterable(chunks)), np.int64, int(sizes.sum()))
         if not len(kinds):
             return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
+        if self.new:
+            self._filter_new()
         first = np.repeat(np.cumsum(sizes) - sizes, sizes)
         seed = _mix(np.repeat(seeds, sizes) + np.arange(len(kinds), dtype=np.uint64) - first.astype(np.uint64))
         key, prev, piece = (np.frombuffer(x, t) for x, t in ((self.key, np.float64), (self.prev, np.int32), (self.piece, np.int32)))
