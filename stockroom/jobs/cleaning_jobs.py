@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from stockroom.contracts import (
 )
 from stockroom.jobs.common import DEFAULT_AS_OF, clean_batch, domains, inbox, masters, scan
 from stockroom.operators.feed import (
+    tag_orphans,
     format_errors, negative_columns, tag_already_loaded, tag_duplicates, tag_value_rules, type_feed,
 )
 from stockroom.operators.master import (
@@ -19,9 +18,11 @@ from stockroom.operators.master import (
 )
 from stockroom.functions.text import normalize_text
 from stockroom.sources.inbox import scan_inbox
+from stockroom.staging import saved
 
 # Landing date splitting the example inbox into an already-loaded part and a new batch.
-LOADED_BEFORE = dt.datetime(2025, 1, 1)
+# Landing times have no time zone, so the session's must not matter.
+LOADED_BEFORE = "2025-01-01 00:00:00"
 
 
 def _typed_rows(spark, source_dir):
@@ -66,7 +67,7 @@ def value_rule_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = tag_duplicates(tag_value_rules(_typed_rows(spark, source_dir), DEFAULT_AS_OF))
+    t = tag_duplicates(saved(tag_value_rules(_typed_rows(spark, source_dir), DEFAULT_AS_OF)))
     return t.where(F.col("first_file_id").isNotNull()).select(
         "file_id", "row_number", "first_file_id", "first_row_number")
 
@@ -78,8 +79,8 @@ def already_loaded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     landed before the split date; the later files form the batch.
     """
     ib = inbox(spark, source_dir)
-    before = ib.only_files(ib.files.where(F.col("modified_at") < F.lit(LOADED_BEFORE)))
-    after = ib.only_files(ib.files.where(F.col("modified_at") >= F.lit(LOADED_BEFORE)))
+    before = ib.only_files(ib.files.where(F.col("modified_at") < F.lit(LOADED_BEFORE).cast("timestamp_ntz")))
+    after = ib.only_files(ib.files.where(F.col("modified_at") >= F.lit(LOADED_BEFORE).cast("timestamp_ntz")))
     loaded = type_feed(scan_inbox(before).rows).where(F.col("order_number").isNotNull()).select("order_number")
     batch = tag_value_rules(type_feed(scan_inbox(after).rows), DEFAULT_AS_OF)
     batch = batch.where(F.col("reason").isNull())
@@ -89,7 +90,10 @@ def already_loaded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     cb = clean_batch(spark, source_dir)
-    t = cb.tagged.where(F.col("reason") == ORPHAN_KEY)
+    # Keys that only break a storage limit are valid parents here, though never loaded.
+    d = domains(cb.judged, storable=False)
+    t = cb.tagged.where(F.col("reason") == ORPHAN_KEY).withColumn("reason", F.lit(None).cast("string")).drop("failed_key")
+    t = tag_orphans(t, d["reseller"], d["product"]).where(F.col("reason") == ORPHAN_KEY)
     return t.select("file_id", "row_number", "failed_key",
                     F.when(F.col("failed_key") == "reseller_id", F.col("reseller_id"))
                     .otherwise(F.col("product_id")).alias("failed_value"))
@@ -97,7 +101,7 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def key_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     judged = clean_masters(masters(spark, source_dir), DEFAULT_AS_OF)
-    d = domains(judged)
+    d = domains(judged, storable=False)
     out = None
     for name, df in d.items():
         part = df.select(F.lit(name).alias("domain"), "key_value")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.contracts import MASTER_CONTRACTS
+from stockroom.contracts import CONSTRAINT_VIOLATION, MASTER_CONTRACTS
 from stockroom.operators.feed import clean_feed
 from stockroom.operators.master import clean_masters
 from stockroom.plans.batch import BatchResult, run_batch
@@ -74,12 +74,13 @@ class CleanBatch:
     tagged: DataFrame              # judged feed rows
 
 
-def domains(judged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Accepted keys per domain: region, reseller, product."""
+def domains(judged: dict[str, DataFrame], storable: bool = True) -> dict[str, DataFrame]:
+    """Accepted keys per domain: region, reseller, product; unless storable, also those that only break a storage limit."""
+    good = F.col("reason").isNull() if storable else F.col("reason").isNull() | (F.col("reason") == CONSTRAINT_VIOLATION)
     out = {}
     for name, table, key in [("region", "regions", "region_id"), ("reseller", "resellers", "reseller_id"),
                              ("product", "products", "product_id")]:
-        out[name] = judged[table].where(F.col("reason").isNull()).select(F.col(key).alias("key_value")).distinct()
+        out[name] = judged[table].where(good).select(F.col(key).alias("key_value")).distinct()
     return out
 
 

@@ -19,6 +19,7 @@ from stockroom.contracts import (
 from stockroom.functions.parse import is_negative_text, parse_date, parse_decimal, parse_id, round_half_away
 from stockroom.functions.text import normalize_text, null_if_token
 from stockroom.operators.dedup import first_of_groups
+from stockroom.staging import saved
 
 # Columns compared by the exact-duplicate check, besides lineage.
 DEDUP_COLUMNS = ["order_number", "order_date", "reseller_id", "product_id", "quantity", "unit_price",
@@ -152,7 +153,8 @@ def clean_feed(rows: DataFrame, as_of, resellers: DataFrame, products: DataFrame
     ``loaded_orders`` holds the order numbers already committed.
     """
     t = tag_value_rules(type_feed(rows), as_of)
-    t = tag_already_loaded(t, loaded_orders)
+    # The duplicate check reads its rows several times; parse them once.
+    t = saved(tag_already_loaded(t, loaded_orders))
     t = tag_duplicates(t)
     t = tag_orphans(t, resellers, products)
     return tag_constraints(t)

@@ -53,8 +53,8 @@ def period_headers(wh: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     return h.where(in_period(F.col("order_date"), s, e)).select("order_number", "order_date", "reseller_id")
 
 
-def sales_lines(wh: dict[str, DataFrame], start=None, end=None) -> DataFrame:
-    """Every loaded line with its header, reseller, region and product (inner joins)."""
+def sales_lines(wh: dict[str, DataFrame], start=None, end=None, products: bool = True) -> DataFrame:
+    """Every loaded line with its header, reseller, region and, where asked for, product (inner joins)."""
     h = wh["order_headers"]
     if start is not None or end is not None:
         s, e = parse_period(start, end)
@@ -62,6 +62,8 @@ def sales_lines(wh: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     lines = wh["order_lines"].join(h.select("order_key", "order_number", "order_date", "reseller_id"), "order_key")
     lines = lines.join(wh["resellers"].select("reseller_id", "region_id"), "reseller_id")
     lines = lines.join(wh["regions"].select("region_id", "region_name"), "region_id")
+    if not products:
+        return lines
     lines = lines.join(wh["products"].select("product_key", "product_id", "product_name"), "product_key")
     return lines
 
@@ -122,7 +124,7 @@ def _revenue(c_q: str = "quantity", c_p: str = "unit_price") -> Column:
 
 def revenue_by_region(wh: dict[str, DataFrame]) -> DataFrame:
     """Revenue and distinct orders per region id and name; same-name regions stay apart."""
-    s = sales_lines(wh)
+    s = sales_lines(wh, products=False)
     g = s.groupBy("region_id", "region_name").agg(
         _revenue().alias("revenue"), F.count_distinct("order_number").alias("order_count"))
     return g.orderBy(name_sort_key(F.col("region_name")), "region_id").select(
@@ -131,7 +133,7 @@ def revenue_by_region(wh: dict[str, DataFrame]) -> DataFrame:
 
 def revenue_by_region_period(wh: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     """Revenue and distinct orders per region name within a period; same-name regions merge."""
-    s = sales_lines(wh, start, end)
+    s = sales_lines(wh, *parse_period(start, end), products=False)
     g = s.groupBy(name_sort_key(F.col("region_name")).alias("_region")).agg(
         F.min("region_name").alias("region_name"), _revenue().alias("revenue"),
         F.count_distinct("order_number").alias("order_count"))
@@ -140,7 +142,7 @@ def revenue_by_region_period(wh: dict[str, DataFrame], start=None, end=None) ->
 
 def order_count_by_region_approx(wh: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Exact revenue and an approximate distinct-order count per region (HyperLogLog++)."""
-    s = sales_lines(wh)
+    s = sales_lines(wh, products=False)
     g = s.groupBy("region_id", "region_name").agg(
         _revenue().alias("revenue"),
         F.approx_count_distinct("order_number", rsd).cast("double").alias("approx_order_count"))

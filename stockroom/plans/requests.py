@@ -24,9 +24,10 @@ def report_request(tables: dict[str, DataFrame], number: int, start=None, end=No
     """Return report ``number``; reports 2, 4 and 6 need a period (report 2 uses its end or start)."""
     if number == 1:
         return reports.stock(tables)
+    if number in (2, 4, 6):
+        start, end = reports.parse_period(start, end)
     if number == 2:
-        s, e = reports.parse_period(start, end)
-        return reports.stock(tables, e or s)
+        return reports.stock(tables, end or start)
     if number == 3:
         return reports.orders_by_region(tables)
     if number == 4:
@@ -43,5 +44,5 @@ def export_report(tables: dict[str, DataFrame], number: int, folder: str, start=
     """Write a requested report as a French-locale CSV; None when the report is empty."""
     df = report_request(tables, number, start, end)
     when = when or dt.datetime.now()
-    tag = period_tag(start, end) if number in (2, 4, 6) else None
+    tag = period_tag(*reports.parse_period(start, end)) if number in (2, 4, 6) else None
     return write_locale_csv(df, folder, export_name(REPORTS[number][1], tag, when))

@@ -62,7 +62,8 @@ def write_locale_csv(df: DataFrame, folder: str, file_name: str) -> str | None:
     fs = src_dir.getFileSystem(conf)
     part = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")][0]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    fs.rename(part, target)
+    if fs.exists(target) or not fs.rename(part, target):
+        raise FileExistsError(f"{target.toString()} could not be written; the export is in {scratch}")
     fs.delete(src_dir, True)  # the scratch folder this call created
     return target.toString()
 

@@ -85,7 +85,7 @@ class Warehouse:
         return [r.commit_id for r in self.commits().select("commit_id").collect()]
 
     def exists(self) -> bool:
-        return self._exists("_commits")
+        return bool(self.committed_ids())
 
     def table(self, name: str, ids: list[str] | None = None) -> DataFrame:
         """Committed rows of a table, without the commit column."""
