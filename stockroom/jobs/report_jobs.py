@@ -66,6 +66,14 @@ def headers_in_reversed_period(spark: SparkSession, source_dir: str) -> DataFram
     return reports.period_headers(_tables(spark, source_dir), *REVERSED_PERIOD)
 
 
+def daily_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stock_ledger(_tables(spark, source_dir))
+
+
+def orders_with_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_history(_tables(spark, source_dir))
+
+
 def negative_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.negative_stock(_tables(spark, source_dir))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -15,6 +16,7 @@ from stockroom.contracts import (
 from stockroom.functions.parse import numeric_is_negative, numeric_to_decimal, parse_date, parse_id
 from stockroom.functions.text import normalize_text
 from stockroom.operators.dedup import first_of_groups
+from stockroom.staging import saved
 
 ORDER_COLUMNS = ["source_file", "source_row"]
 
@@ -25,15 +27,14 @@ def missing_columns(df: DataFrame, contract: MasterContract) -> list[str]:
 
 
 def with_source_order(df: DataFrame) -> DataFrame:
-    """Add source_file and source_row, the table order of Parquet rows; other sources get nulls."""
+    """Add source_file and source_row, the table order of Parquet rows; other sources are staged as Parquet first."""
     if "source_file" in df.columns:
         return df
     try:
         return df.select("*", F.col("_metadata.file_path").alias("source_file"),
                          F.col("_metadata.row_index").alias("source_row"))
-    except Exception:
-        return df.select("*", F.lit(None).cast("string").alias("source_file"),
-                         F.lit(None).cast("long").alias("source_row"))
+    except AnalysisException:  # rows that come from no file
+        return with_source_order(saved(df))
 
 
 def _as_id(df: DataFrame, c: str) -> Column:
@@ -165,7 +166,3 @@ def _union_keys(parts: list[DataFrame], spark) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
-
-
-def accepted_keys(judged: DataFrame, contract: MasterContract) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select(F.col(contract.key).alias("key_value"))

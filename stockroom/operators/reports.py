@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import name_sort_key
@@ -101,6 +101,26 @@ def stock(wh: dict[str, DataFrame], target=None) -> DataFrame:
     return m.withColumn("stock", (F.col("produced") - F.col("ordered")).cast("bigint")).orderBy("product_id")
 
 
+def stock_ledger(wh: dict[str, DataFrame]) -> DataFrame:
+    """Per product and day with a movement: units produced and ordered that day, and the stock at its end.
+
+    Movements are summed per day first, so the running sum sees one row per product and day.
+    """
+    none = F.lit(0).cast("bigint")
+    made = wh["production"].select(
+        "product_key", F.col("production_date").alias("movement_date"),
+        F.col("quantity").cast("bigint").alias("produced"), none.alias("ordered"))
+    sold = wh["order_lines"].join(wh["order_headers"].select("order_key", "order_date"), "order_key").select(
+        "product_key", F.col("order_date").alias("movement_date"), none.alias("produced"),
+        F.col("quantity").cast("bigint").alias("ordered"))
+    days = made.unionByName(sold).groupBy("product_key", "movement_date").agg(
+        F.sum("produced").alias("produced"), F.sum("ordered").alias("ordered"))
+    so_far = Window.partitionBy("product_key").orderBy("movement_date").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("stock", F.sum(F.col("produced") - F.col("ordered")).over(so_far))
+    return days.join(wh["products"].select("product_key", "product_id"), "product_key").select(
+        "product_id", "movement_date", "produced", "ordered", "stock")
+
+
 def stock_flags(wh: dict[str, DataFrame]) -> DataFrame:
     return stock(wh).withColumn("is_negative", F.col("stock") < 0).orderBy("product_id")
 
@@ -122,6 +142,20 @@ def _revenue(c_q: str = "quantity", c_p: str = "unit_price") -> Column:
     return F.round(exact, 2).cast("decimal(38,2)")
 
 
+def order_history(wh: dict[str, DataFrame]) -> DataFrame:
+    """Every order header with its reseller, region, attached lines, units and amount (zeros without lines)."""
+    lines = wh["order_lines"].groupBy("order_key").agg(
+        F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"), _revenue().alias("amount"))
+    h = wh["order_headers"].join(lines, "order_key", "left")
+    h = h.join(wh["resellers"].select("reseller_id", "reseller_name", "region_id"), "reseller_id", "left")
+    h = h.join(wh["regions"].select("region_id", "region_name"), "region_id", "left")
+    return h.select(
+        "order_number", "order_date", "reseller_id", "reseller_name", "region_name",
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce("amount", F.lit(0)).cast("decimal(38,2)").alias("amount"))
+
+
 def revenue_by_region(wh: dict[str, DataFrame]) -> DataFrame:
     """Revenue and distinct orders per region id and name; same-name regions stay apart."""
     s = sales_lines(wh, products=False)
@@ -155,6 +189,5 @@ def ranked(report: DataFrame, name_col: str, id_col: str) -> DataFrame:
     Ranking a report is a sort of its (small) output rows; the window has no
     partition because a report has one row per region.
     """
-    from pyspark.sql import Window
     w = Window.orderBy(name_sort_key(F.col(name_col)), F.col(id_col))
     return report.withColumn("position", F.row_number().over(w).cast("int"))

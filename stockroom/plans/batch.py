@@ -195,7 +195,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     except _SkipRefresh:
         pass
     except Exception as e:  # the load is committed; a refresh failure is only logged
-        milestones.append((STAGE_FAILED, "post_load", str(e).splitlines()[0][:200]))
+        milestones.append((STAGE_FAILED, "post_load", str(e).splitlines()[0]))
 
     frames.append(event_rows(spark, milestones, now))
     audit.append(frames, attempt.commit_id)
@@ -220,9 +220,9 @@ _EMPTY_MASTERS = {
 
 
 def _put(wh: Warehouse, attempt, name: str, df: DataFrame, n: dict, stop_after: str | None) -> DataFrame:
-    df = saved(df)
-    n[name] = df.count()
     wh.write(attempt, name, df)
+    df = wh.written(attempt, name)
+    n[name] = df.count()
     if stop_after == name:
         raise StopBeforeCommit(f"stopped after writing {name}")
     return df
@@ -265,9 +265,10 @@ def load_orders(wh: Warehouse, attempt, committed: dict[str, DataFrame], feed_cl
     n: dict[str, int] = {}
     buckets = bucket_count(feed_clean.count())
     headers = key_headers(split_order_headers(feed_clean), _max(committed["order_headers"], "order_key"), buckets)
-    headers = _put(wh, attempt, "order_headers", headers, n, stop_after)
+    headers = saved(headers)  # the warehouse keeps no file names, which decide the header that lines attach to
+    _put(wh, attempt, "order_headers", headers, n, stop_after)
     chosen = chosen_headers(headers)
-    lines = attach_lines(feed_clean, chosen).join(lookup, "product_id")
+    lines = saved(attach_lines(feed_clean, chosen).join(lookup, "product_id"))  # read twice to number them
     lines = assign_keys(lines, "line_key", ["file_id", "row_number"], ["file_name", "file_id", "row_number"],
                         _max(committed["order_lines"], "line_key"), buckets)
     _put(wh, attempt, "order_lines", lines.select(

@@ -127,6 +127,11 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(f"{self._path(name)}/commit_id={attempt.commit_id}")
         attempt.written.append(name)
 
+    def written(self, attempt: Attempt, name: str) -> DataFrame:
+        """What this attempt wrote to a table."""
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/commit_id={attempt.commit_id}")
+
     def commit(self, attempt: Attempt, run_label: str = "", when: dt.datetime | None = None) -> None:
         """Write the commit row last: from now on readers see every table of the attempt."""
         when = when or dt.datetime.now().replace(microsecond=0)

@@ -28,7 +28,7 @@ def read_master_tables(spark: SparkSession, paths: dict[str, str]) -> MasterScan
             out[c.source] = with_source_order(spark.read.parquet(path))
         except Exception as e:  # a missing or unreadable source is logged, the others continue
             kind = SOURCE_UNAVAILABLE if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) else SOURCE_FAILED
-            problems.append((kind, c.source, str(e).splitlines()[0][:200]))
+            problems.append((kind, c.source, str(e).splitlines()[0]))
     return MasterScan(out, problems)
 
 
@@ -39,7 +39,7 @@ def read_master_jdbc(spark: SparkSession, url: str, properties: dict[str, str])
         try:
             out[c.source] = spark.read.jdbc(url, c.source, properties=properties)
         except Exception as e:
-            problems.append((SOURCE_FAILED, c.source, str(e).splitlines()[0][:200]))
+            problems.append((SOURCE_FAILED, c.source, str(e).splitlines()[0]))
     return MasterScan(out, problems)
 
 

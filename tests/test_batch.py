@@ -33,6 +33,13 @@ def test_master_reasons(spark):
     assert got[("production", 2)] is None
 
 
+def test_one_master_row_per_key_without_files(spark):
+    """Rows that come from no file still keep one of each key."""
+    twice = spark.createDataFrame([(1, "North"), (1, "South"), (2, "West")], "region_id bigint, region_name string")
+    got = clean_masters({"region_master": twice}, AS_OF)["regions"]
+    assert sorted((r.region_id, r.reason or "") for r in got.collect()) == [(1, ""), (1, "duplicate_key"), (2, "")]
+
+
 def test_feed_reasons_and_conservation(spark):
     j = judged_masters(spark)
     res = j["resellers"].where("reason is null").select(F.col("reseller_id").alias("key_value"))
@@ -81,6 +88,17 @@ def test_batch_loads_reports_and_exports(spark, scratch):
     # Every line of C13 attaches to the header whose first row arrived last.
     lines = tables["order_lines"].join(tables["order_headers"], "order_key").where("order_number = 'c13'")
     assert {(r.order_date, r.reseller_id) for r in lines.collect()} == {(dt.date(2025, 7, 14), 3)}
+    # Stock by day ends at the current stock; a header without lines stays, with zeros.
+    day = dt.date
+    assert sorted(tuple(r) for r in reports.stock_ledger(tables).collect()) == [
+        (101, day(2025, 7, 1), 50, 0, 50), (101, day(2025, 7, 10), 0, 5, 45), (101, day(2025, 7, 11), 0, 3, 42),
+        (101, day(2025, 7, 14), 0, 4, 38), (102, day(2025, 7, 2), 80, 0, 80), (102, day(2025, 7, 10), 0, 3, 77),
+        (102, day(2025, 7, 14), 0, 1, 76)]
+    assert sorted(tuple(r) for r in reports.order_history(tables).collect()) == [
+        ("c1", day(2025, 7, 10), 1, "alpha sarl", "côte-verte", 2, 8, Decimal("64.50")),
+        ("c13", day(2025, 7, 13), 2, "beta", "île-basse", 0, 0, Decimal("0.00")),
+        ("c13", day(2025, 7, 14), 3, "gamma", "ile-basse", 2, 5, Decimal("14.33")),
+        ("c2", day(2025, 7, 11), 2, "beta", "île-basse", 1, 3, Decimal("6.75"))]
     export = read_lines(spark, res.export_path).orderBy("line_no").collect()
     assert export[0].line == "id_produit;nom_produit;total_prod;total_cmds;stock"
     assert export[1].line == "101;widget;50;12;38"
