@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from stockroom.jobs.common import (
     DEFAULT_AS_OF, DEFAULT_RUN_TIME, clean_batch, fresh_warehouse, inbox, loaded_warehouse, masters,
 )
 from stockroom.operators.orders import (
-    assign_keys, attach_lines, chosen_headers, key_headers, order_number_conflicts, split_order_headers,
+    assign_keys, attach_lines, bucket_count, chosen_headers, key_headers, order_number_conflicts, split_order_headers,
     split_order_lines,
 )
 from stockroom.plans.batch import StopBeforeCommit, run_batch
@@ -40,14 +42,15 @@ def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keyed_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headers with order keys above the empty warehouse's maximum (0)."""
-    h = key_headers(split_order_headers(_clean_rows(spark, source_dir)), 0, 16)
+    headers = saved(split_order_headers(_clean_rows(spark, source_dir)))
+    h = key_headers(headers, 0, bucket_count(headers.count()))
     return h.select("order_number", "order_date", "reseller_id", "order_key")
 
 
 def production_product_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     cb = clean_batch(spark, source_dir)
     products = cb.judged["products"].where(F.col("reason").isNull()).select("product_id")
-    keyed = assign_keys(products, "product_key", ["product_id"], ["product_id"], 0, 16)
+    keyed = assign_keys(products, "product_key", ["product_id"], ["product_id"], 0, bucket_count(products.count()))
     lookup = keyed.groupBy("product_id").agg(F.max("product_key").alias("product_key"))
     prod = cb.judged["production"].where(F.col("reason").isNull()).select("production_id", "product_id")
     return prod.join(lookup, "product_id").select("production_id", "product_id", "product_key")
@@ -107,6 +110,26 @@ def batch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return res.counts_frame(spark)
 
 
+# What the first of two runs finds: files landed before this time, and master rows up to these ids.
+FIRST_RUN_BEFORE = "2025-01-01"
+FIRST_RUN_IDS = {"reseller_master": 40, "product_master": 220, "production_runs": 1000}
+
+
+def two_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts per run, table and stage when new files and master rows arrive between two batches."""
+    wh, root = fresh_warehouse(spark, "two-runs")
+    ib, ms = inbox(spark, source_dir), masters(spark, source_dir)
+    early_files = ib.only_files(ib.files.where(F.col("modified_at").cast("timestamp_ntz") < F.lit(FIRST_RUN_BEFORE).cast("timestamp_ntz")))
+    early_rows = {c.source: ms[c.source].where(F.col(c.key) <= FIRST_RUN_IDS[c.source]) if c.source in FIRST_RUN_IDS
+                  else ms[c.source] for c in MASTER_CONTRACTS if c.source in ms}
+    rows = []
+    for run, files, tables in [(1, early_files, early_rows), (2, ib, ms)]:
+        when = DEFAULT_RUN_TIME + dt.timedelta(days=run - 1)
+        res = run_batch(spark, files, tables, wh, DEFAULT_AS_OF, when, root + "/export")
+        rows += [(run, t, s, int(n)) for (t, s), n in sorted(res.counts.items())]
+    return spark.createDataFrame(rows, "run int, table_name string, stage string, row_count bigint")
+
+
 def audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lw = loaded_warehouse(spark, source_dir)
     ids = lw.warehouse.committed_ids()
