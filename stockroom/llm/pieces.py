@@ -22,9 +22,9 @@ from stockroom.llm.common import table
 
 MODEL = "piece_bpe_32k.model"
 #: Edges of the lattices that a task keeps before it starts afresh.
-KEPT_EDGES = 6_000_000
+KEPT_EDGES = 1_500_000
 #: Characters whose pieces are drawn at a time.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 _CHUNK = re.compile(r" *[^ ]+| +")
 #: Where no piece holds a letter beside something else, chunks may end there too.
 _FINE_CHUNK = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w ])+)| +")
