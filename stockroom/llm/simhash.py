@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = np.array([simhash(t, words) for t in b.column(1).cast(pa.binary()).to_pylist()], np.uint64)
+            found = np.array([simhash(t.as_py(), words) for t in b.column(1).cast(pa.binary())], np.uint64)
             yield pa.record_batch([b.column(0), pa.array(found.view(np.int64))], ["id", "bits"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("t")).mapInArrow(run, "id long, bits long")

@@ -104,23 +104,23 @@ def learn_chain(texts: list[set[bytes]], labels: np.ndarray) -> list[Link]:
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> list[Link]:
     """Learn a chain from at most LEARNED_FROM rows of `labels` (id_col and 0 or 1 per category), drawn by id.
 
-    Rows with a null or without a document are left out. With fewer than FOLDS + 1 rows there is nothing to
-    learn and the chain is empty.
+    Rows with a null or without a document are left out. With fewer than FOLDS + 1 different texts there is
+    nothing to learn and the chain is empty.
     """
     drawn = labels.select(F.col(id_col).alias("id"), *categories).dropna().orderBy(F.xxhash64("id"), "id").limit(LEARNED_FROM)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [sorted(signs(t)) for t in b.column(0).cast(pa.binary()).to_pylist()]
+            found = [sorted(signs(t.as_py())) for t in b.column(0).cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.binary())), *b.columns[1:]], ["signs", "id", *categories])
 
     rows = docs.select(F.col(text_col).alias("t"), F.col(id_col).alias("id")).join(F.broadcast(drawn), "id").select("t", F.col("id").cast("long"), *[F.col(c).cast("int") for c in categories])
     got = rows.mapInArrow(run, "signs array<binary>, id long, " + ", ".join(f"{c} int" for c in categories)).toArrow().sort_by("id")
-    if got.num_rows <= FOLDS:
-        return []
     texts = [set(s) for s in got.column("signs").to_pylist()]
     # Copies would make chance words of one text look telling; texts of equal lowest hashes count once.
     once = list({tuple(sorted(map(xxh64_intdigest, t))[:2]): k for k, t in enumerate(texts)}.values())
+    if len(once) <= FOLDS:
+        return []
     return learn_chain([texts[k] for k in once], np.stack([got.column(c).to_numpy()[once] for c in categories], axis=1))
 
 
@@ -134,8 +134,8 @@ def classify(docs: DataFrame, chain: list[Link], categories: list[str], id_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             p = np.full((b.num_rows, len(categories)), np.nan)
-            for row, text in enumerate(b.column(1).cast(pa.binary()).to_pylist()):
-                shown = signs(text) if chain else set()
+            for row, text in enumerate(b.column(1).cast(pa.binary())):
+                shown = signs(text.as_py()) if chain else set()
                 for k, link in enumerate(chain):
                     p[row, k] = link.chance(shown, p[row, :k])
             least = [link.threshold for link in chain] or [2.0] * len(categories)
