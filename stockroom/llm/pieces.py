@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +24,8 @@ from stockroom.llm.common import table
 MODEL = "piece_bpe_32k.model"
 #: Edges of the lattices that a task keeps before it starts afresh.
 KEPT_EDGES = 1_500_000
-#: Characters whose pieces are drawn at a time.
-BLOCK_CHARS = 250_000
+#: Bytes of text whose pieces are drawn at a time, or one longer text.
+BLOCK_BYTES = 250_000
 _CHUNK = re.compile(r" *[^ ]+| +")
 #: Where no piece holds a letter beside something else, chunks may end there too.
 _FINE_CHUNK = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w ])+)| +")
@@ -207,17 +208,16 @@ def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model, sharpness)
         for batch in batches:
-            found = batch.column(texts).to_pylist()
-            seeds = np.array([xxh64_intdigest(repr(k), seed) for k in batch.column(keys).to_pylist()], np.uint64)
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             at = 0
-            while at < len(found):
-                end, chars = at, 0
-                while end < len(found) and (end == at or chars + len(found[end] or "") <= BLOCK_CHARS):
-                    chars += len(found[end] or "")
-                    end += 1
-                pieces, counts = lattices.sample([t or "" for t in found[at:end]], seeds[at:end])
-                offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in found[at:end]] + [False]))
+            while at < batch.num_rows:
+                before = size[at - 1] if at else 0
+                end = max(at + 1, int(np.searchsorted(size, before + BLOCK_BYTES, "right")))
                 part = batch.slice(at, end - at)
+                found = part.column(texts).to_pylist()
+                seeds = np.array([xxh64_intdigest(repr(k), seed) for k in part.column(keys).to_pylist()], np.uint64)
+                pieces, counts = lattices.sample([t or "" for t in found], seeds)
+                offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in found] + [False]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, pieces)], schema.names)
                 at = end
 

@@ -28,3 +28,9 @@ def test_held_out_documents_and_odd_rows(spark):
     assert [got[i].toxic for i in (900, 901, 902, 903)] == [False, False, False, True]
     assert {r.toxic for r in toxicity.judge(docs, labels.limit(0)).collect()} == {False}
     assert toxicity.judge(docs.limit(0), labels).collect() == []
+
+
+def test_copies_of_one_text_teach_nothing(spark):
+    docs = spark.createDataFrame([(i, "nitwit stone") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 1 - i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert {(r.toxic, r.toxic_probability) for r in toxicity.judge(docs, labels).collect()} == {(False, None)}
