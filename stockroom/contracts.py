@@ -76,10 +76,6 @@ MASTER_CONTRACTS = [REGIONS, RESELLERS, PRODUCTS, PRODUCTION]
 MASTER_BY_SOURCE = {c.source: c for c in MASTER_CONTRACTS}
 MASTER_BY_TABLE = {c.table: c for c in MASTER_CONTRACTS}
 
-# Source-to-warehouse renames: tables, then columns per table.
-TABLE_RENAMES = {c.source: c.table for c in MASTER_CONTRACTS}
-COLUMN_RENAMES: dict[str, dict[str, str]] = {c.source: {} for c in MASTER_CONTRACTS}
-
 # Warehouse tables in load order.
 WAREHOUSE_TABLES = ["regions", "resellers", "products", "production", "order_headers", "order_lines"]
 

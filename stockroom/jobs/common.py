@@ -21,7 +21,7 @@ from stockroom.plans.batch import BatchResult, run_batch
 from stockroom.session import work_root
 from stockroom.sinks.warehouse import Warehouse
 from stockroom.sources.inbox import FeedScan, Inbox, read_inbox_tables, scan_inbox
-from stockroom.sources.master import read_master_tables
+from stockroom.sources.master import MasterScan, read_master_tables
 from stockroom.staging import saved
 
 # Run date of the standard batch: every date test is pinned to it, never to the clock.
@@ -30,7 +30,7 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 DEFAULT_RUN_TIME = dt.datetime(2026, 1, 1, 6, 0)
 SOURCE_TABLES = ["feed_files", "feed_lines"] + [c.source for c in MASTER_CONTRACTS]
 # Bump when the load logic changes, so a stored warehouse is rebuilt.
-WAREHOUSE_VERSION = "3"
+WAREHOUSE_VERSION = "4"
 
 
 def source_path(source_dir: str, table: str) -> str:
@@ -41,8 +41,13 @@ def inbox(spark: SparkSession, source_dir: str) -> Inbox:
     return read_inbox_tables(spark, source_path(source_dir, "feed_files"), source_path(source_dir, "feed_lines"))
 
 
+def master_scan(spark: SparkSession, source_dir: str) -> MasterScan:
+    """The master tables, and what to log of those that cannot be read."""
+    return read_master_tables(spark, {c.source: source_path(source_dir, c.source) for c in MASTER_CONTRACTS})
+
+
 def masters(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return read_master_tables(spark, {c.source: source_path(source_dir, c.source) for c in MASTER_CONTRACTS}).tables
+    return master_scan(spark, source_dir).tables
 
 
 _STAGED: dict[str, object] = {}
@@ -137,8 +142,9 @@ def loaded_warehouse(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     export_dir = root + "/export"
     result = None
     if not wh.exists():
-        result = run_batch(spark, inbox(spark, source_dir), masters(spark, source_dir), wh, as_of,
-                           DEFAULT_RUN_TIME, export_dir)
+        sources = master_scan(spark, source_dir)
+        result = run_batch(spark, inbox(spark, source_dir), sources.tables, wh, as_of, DEFAULT_RUN_TIME, export_dir,
+                           source_problems=sources.problems)
     loaded = Loaded(wh, result, export_dir)
     _LOADED[cache_key] = loaded
     return loaded

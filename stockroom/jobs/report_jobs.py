@@ -88,10 +88,11 @@ def ranked_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def view_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the three views, then count each by reading it back by name."""
-    publish_views(spark, _tables(spark, source_dir))
+    wh = loaded_warehouse(spark, source_dir).warehouse
+    publish_views(spark, wh.tables())
     out = None
     for name in VIEW_NAMES:
-        part = read_view(spark, name).agg(F.count("*").alias("row_count")).select(
+        part = read_view(wh, name).agg(F.count("*").alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.contracts import DOUBLED_COLUMNS, MASTER_BY_TABLE, MASTER_CONTRACTS, MISSING_COLUMNS
-from stockroom.operators.constraints import constrained_append
-from stockroom.operators.master import clean_masters, type_master, value_rule_failed
+from stockroom.contracts import (
+    CONSTRAINT_VIOLATION, DOUBLED_COLUMNS, MASTER_BY_TABLE, MASTER_CONTRACTS, MISSING_COLUMNS, STAGE_DONE,
+)
+from stockroom.operators.constraints import split_by_constraints
+from stockroom.operators.master import clean_masters, missing_columns, type_master, value_rule_failed
 from stockroom.jobs.common import (
     DEFAULT_AS_OF, DEFAULT_RUN_TIME, clean_batch, fresh_warehouse, inbox, loaded_warehouse, masters,
 )
@@ -17,8 +19,8 @@ from stockroom.operators.orders import (
     assign_keys, attach_lines, bucket_count, chosen_headers, key_headers, order_number_conflicts, split_order_headers,
     split_order_lines,
 )
-from stockroom.plans.batch import StopBeforeCommit, run_batch
-from stockroom.sinks.audit import AuditLog
+from stockroom.plans.batch import StopBeforeCommit, load_masters, run_batch
+from stockroom.sinks.audit import AuditLog, event_rows, events
 from stockroom.sinks.warehouse import SCHEMAS, Warehouse
 from stockroom.staging import saved
 
@@ -174,21 +176,41 @@ INCREMENT_MARKS = {"region_master": None, "reseller_master": 40, "product_master
 
 def constrained_master_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows skipped when value-checked master rows are appended, parents first, to an empty warehouse."""
-    ms = masters(spark, source_dir)
+    sources = masters(spark, source_dir)
+    rows = {c.table: type_master(sources[c.source], c).where(~value_rule_failed(c, DEFAULT_AS_OF))
+            for c in MASTER_CONTRACTS if c.source in sources and not missing_columns(sources[c.source], c)}
+    wh, _ = fresh_warehouse(spark, "append")
+    return append_masters(wh, rows, DEFAULT_RUN_TIME)[1]
+
+
+def append_masters(wh: Warehouse, rows: dict[str, DataFrame], when: dt.datetime) -> tuple[dict[str, int], DataFrame]:
+    """Append typed master rows, parents first, as one batch, without those that break a table constraint.
+
+    Returns the rows inserted per table, and the skipped rows as (table_name, source_id, constraint); each
+    skipped row is logged as constraint_violation.
+    """
+    spark = wh.spark
+    present = wh.tables()
     inserted: dict[str, DataFrame] = {}
-    out = None
+    skipped = spark.createDataFrame([], "table_name string, source_id bigint, constraint string")
     for c in MASTER_CONTRACTS:
-        typed = type_master(ms[c.source], c)
-        rows = typed.where(~value_rule_failed(c, DEFAULT_AS_OF))
-        parent = None
+        if c.table not in rows:
+            continue
+        parents = None
         if c.parent is not None:
-            ptable = c.parent[1]
-            parent = inserted[ptable].select(F.col(MASTER_BY_TABLE[ptable].key).alias("key_value"))
-        ins, skipped = constrained_append(rows, c, None, parent)
-        inserted[c.table] = saved(ins)
-        part = skipped.select(F.lit(c.table).alias("table_name"), "source_id", "constraint")
-        out = part if out is None else out.unionByName(part)
-    return out
+            key, table = MASTER_BY_TABLE[c.parent[1]].key, c.parent[1]
+            parents = present[table].select(F.col(key).alias("key_value"))
+            if table in inserted:
+                parents = parents.union(inserted[table].select(key))
+        fit, unfit = split_by_constraints(rows[c.table], c, present[c.table].select(F.col(c.key).alias("key_value")), parents)
+        inserted[c.table] = saved(fit)
+        skipped = skipped.union(unfit.select(F.lit(c.table), "source_id", "constraint"))
+    skipped = saved(skipped)
+    commit_id, counts = commit_masters(wh, inserted, [], "append")
+    AuditLog(spark, wh.root).append([
+        events(skipped, CONSTRAINT_VIOLATION, F.col("table_name"), F.concat_ws(" ", "source_id", "constraint"), when),
+        event_rows(spark, [(STAGE_DONE, t, f"{n} rows inserted") for t, n in counts.items()], when)], commit_id)
+    return counts, skipped
 
 
 def master_increment(spark: SparkSession, source_dir: str, marks: dict | None = None) -> DataFrame:
@@ -208,7 +230,7 @@ def master_increment(spark: SparkSession, source_dir: str, marks: dict | None =
         acc = judged[c.table].where(F.col("reason").isNull())
         seed[c.table] = acc.where(F.col(c.key) <= F.lit(m)) if m is not None else acc.where(F.lit(False))
     seed_marks = [(s, int(m)) for s, m in marks.items() if m is not None]
-    seed_batch(wh, seed, seed_marks)
+    commit_masters(wh, seed, seed_marks, "seed")
     empty = inbox(spark, source_dir)
     empty = empty.only_files(empty.files.where(F.lit(False)))
     res = run_batch(spark, empty, ms, wh, DEFAULT_AS_OF, DEFAULT_RUN_TIME, root + "/export")
@@ -220,15 +242,15 @@ def master_increment(spark: SparkSession, source_dir: str, marks: dict | None =
     return spark.createDataFrame(rows, "source_table string, rows_read bigint, rows_loaded bigint, new_mark bigint")
 
 
-def seed_batch(wh: Warehouse, accepted: dict[str, DataFrame], marks_rows: list[tuple[str, int]]) -> str:
-    """Commit accepted master rows and marks as one batch with no orders."""
-    from stockroom.plans.batch import load_masters
+def commit_masters(wh: Warehouse, accepted: dict[str, DataFrame], marks_rows: list[tuple[str, int]],
+                   label: str) -> tuple[str, dict[str, int]]:
+    """Commit accepted master rows and marks as one batch with no orders; returns its id and the rows per table."""
     spark = wh.spark
     attempt = wh.begin()
     committed = {t: wh.table(t) for t in ["products", "order_headers", "order_lines"]}
-    load_masters(wh, attempt, committed, accepted)
+    counts, _ = load_masters(wh, attempt, committed, accepted)
     for name in ["order_headers", "order_lines", "consumed_files"]:
         wh.write(attempt, name, spark.createDataFrame([], wh_schema(name)))
     wh.write(attempt, "marks", spark.createDataFrame(marks_rows, wh_schema("marks")))
-    wh.commit(attempt, "seed")
-    return attempt.commit_id
+    wh.commit(attempt, label)
+    return attempt.commit_id, counts

@@ -10,7 +10,7 @@ from stockroom.operators.dedup import first_of_groups
 from stockroom.operators.master import ORDER_COLUMNS
 
 
-def constrained_append(rows: DataFrame, contract: MasterContract, existing_keys: DataFrame | None,
+def split_by_constraints(rows: DataFrame, contract: MasterContract, existing_keys: DataFrame | None,
                        parent_keys: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Split rows into (inserted, skipped) by the table's constraints, first failing reported.
 
@@ -25,7 +25,7 @@ def constrained_append(rows: DataFrame, contract: MasterContract, existing_keys:
     for c in contract.names:
         long_name = long_name | (F.length(c) > NAME_MAX)
     out_of_range = F.lit(False)
-    for c in contract.int_columns:
+    for c in {*contract.columns} - {*contract.names, *contract.numerics, *contract.dates} | {*contract.int_columns}:
         out_of_range = out_of_range | (F.col(c) < INT_MIN) | (F.col(c) > INT_MAX)
     t = rows.withColumn("constraint", F.when(null, F.lit("not_null")).when(long_name, F.lit("length"))
                         .when(out_of_range, F.lit("range")))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from stockroom.contracts import (
-    ALREADY_LOADED, CONSTRAINT_VIOLATION, DUPLICATE_KEY, FORBIDDEN_VALUE, INT_MAX, INT_MIN,
-    MASTER_CONTRACTS, MISSING_COLUMNS, NAME_MAX, ORPHAN_KEY, MasterContract,
+    ALREADY_LOADED, COLUMNS_RENAMED, CONSTRAINT_VIOLATION, DUPLICATE_KEY, FORBIDDEN_VALUE, INT_MAX, INT_MIN,
+    MASTER_CONTRACTS, MISSING_COLUMNS, NAME_MAX, ORPHAN_KEY, TABLE_RENAMED, MasterContract,
 )
 from stockroom.functions.parse import numeric_is_negative, numeric_to_decimal, parse_date, parse_id
 from stockroom.functions.text import normalize_text
@@ -125,11 +125,19 @@ def judge_table(typed: DataFrame, contract: MasterContract, as_of, loaded_keys:
                         .otherwise(F.col("reason")))
 
 
-def structure_rejects(df: DataFrame, contract: MasterContract) -> DataFrame:
-    """All rows of a table that lacks contract columns, with reason missing_columns."""
-    key = contract.key
-    kcol = F.col(key).try_cast("bigint") if key in df.columns else F.lit(None).cast("bigint")
-    return df.select(kcol.alias("source_id"), F.lit(MISSING_COLUMNS).alias("reason"))
+def conformity_events(sources: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
+    """(event type, source table, message) for the names each table and its columns take in the warehouse,
+    and for each table that is rejected whole because it lacks columns of its contract."""
+    out = []
+    for c in MASTER_CONTRACTS:
+        if c.source in sources:
+            missing = missing_columns(sources[c.source], c)
+            known = [name for name in c.columns if name not in missing]
+            out.append((TABLE_RENAMED, c.source, c.table))
+            out.append((COLUMNS_RENAMED, c.source, ", ".join(f"{name} to {c.table}.{name}" for name in known)))
+            if missing:
+                out.append((MISSING_COLUMNS, c.source, ", ".join(missing)))
+    return out
 
 
 def clean_masters(sources: dict[str, DataFrame], as_of,

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from stockroom.contracts import (
     BAD_FORMAT, FILE_READ, FILE_UNREADABLE, MASTER_CONTRACTS, NEGATIVE_STOCK, NO_INPUT, SOURCE_READ,
-    STAGE_DONE, STAGE_FAILED,
+    STAGE_DONE, STAGE_FAILED, VIEW_NAMES,
 )
 from stockroom.operators import reports
 from stockroom.operators.feed import clean_feed, format_errors, loadable_quantity
-from stockroom.operators.master import bad_formats, clean_masters
+from stockroom.operators.master import bad_formats, clean_masters, conformity_events
 from stockroom.operators.orders import (
     assign_keys, attach_lines, bucket_count, chosen_headers, key_headers, split_order_headers,
 )
@@ -50,10 +50,6 @@ class BatchResult:
         return spark.createDataFrame(rows, "table_name string, stage string, row_count bigint")
 
 
-class _SkipRefresh(Exception):
-    """Internal: the caller refreshes reports itself after a series of batches."""
-
-
 class StopBeforeCommit(RuntimeError):
     """Raised by a run asked to stop after writing some tables, before its commit."""
 
@@ -110,6 +106,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     increments = above_marks(masters, marks) if read_masters else {}
 
     frames.append(_file_events(manifest, now))
+    milestones += conformity_events(increments)
     master_read = {}
     for c in MASTER_CONTRACTS:
         if c.source in increments:
@@ -184,18 +181,9 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
 
     # ---- post-load --------------------------------------------------------
     export_path = None
-    try:
-        if not refresh:
-            raise _SkipRefresh()
-        refreshed = post_load_refresh(spark, wh, export_dir, now)
-        export_path = refreshed["export_path"]
-        if refreshed["negative"] > 0:
-            milestones.append((NEGATIVE_STOCK, "stock", f"{refreshed['negative']} products below zero"))
-        milestones.append((STAGE_DONE, "post_load", "views, alert and export refreshed"))
-    except _SkipRefresh:
-        pass
-    except Exception as e:  # the load is committed; a refresh failure is only logged
-        milestones.append((STAGE_FAILED, "post_load", str(e).splitlines()[0]))
+    if refresh:
+        export_path, found = post_load_refresh(spark, wh, export_dir, now)
+        milestones += found
 
     frames.append(event_rows(spark, milestones, now))
     audit.append(frames, attempt.commit_id)
@@ -334,16 +322,32 @@ def _master_events(judged: DataFrame, contract, now) -> DataFrame:
                   F.concat_ws(" ", F.lit(contract.key), F.col(contract.key).cast("string")), now)
 
 
-def post_load_refresh(spark: SparkSession, wh: Warehouse, export_dir: str | None, now: dt.datetime) -> dict:
-    """Publish the report views, count negative stock and write the stock export."""
+def post_load_refresh(spark: SparkSession, wh: Warehouse, export_dir: str | None,
+                      now: dt.datetime) -> tuple[str | None, list[tuple[str, str, str]]]:
+    """Publish the report views, look for negative stock and write the stock export.
+
+    The load is committed by now, so a step that fails is logged and the others still run.
+    Returns the export's path and the events.
+    """
     tables = wh.tables()
-    publish_views(spark, tables)
-    st = reports.stock(tables)
-    negative = st.where(F.col("stock") < 0).count()
-    path = None
+    found: list[tuple[str, str, str]] = []
+
+    def negative_stock() -> None:
+        n = reports.stock(tables).where(F.col("stock") < 0).count()
+        if n:
+            found.append((NEGATIVE_STOCK, "stock", f"{n} products below zero"))
+
+    steps = {"views": lambda: publish_views(spark, tables), "alert": negative_stock}
     if export_dir:
-        path = write_stock_export(st, export_dir, now)
-    return {"negative": negative, "export_path": path}
+        steps["export"] = lambda: write_stock_export(reports.stock(tables), export_dir, now)
+    results, failed = {}, []
+    for name, step in steps.items():
+        try:
+            results[name] = step()
+        except Exception as e:
+            failed.append((STAGE_FAILED, "post_load", f"{name}: {(str(e).splitlines() or [type(e).__name__])[0]}"))
+    found += failed or [(STAGE_DONE, "post_load", "refreshed " + ", ".join(steps))]
+    return results.get("export"), found
 
 
 STOCK_EXPORT_HEADER = ["id_produit", "nom_produit", "total_prod", "total_cmds", "stock"]
@@ -356,7 +360,7 @@ def write_stock_export(stock_df: DataFrame, export_dir: str, now: dt.datetime) -
 
 
 def publish_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Create or replace the three report views; each read recomputes from the tables."""
+    """Create or replace the three report views."""
     reports.stock(tables).createOrReplaceTempView("stock")
     reports.orders_by_region(tables).createOrReplaceTempView("orders_by_region")
     reports.revenue_by_region(tables).createOrReplaceTempView("revenue_by_region")
@@ -366,9 +370,9 @@ class UnknownView(KeyError):
     pass
 
 
-def read_view(spark: SparkSession, name: str) -> DataFrame:
-    """A published view by name; unknown or unpublished names are an error."""
-    from stockroom.contracts import VIEW_NAMES
-    if name not in VIEW_NAMES or not spark.catalog.tableExists(name):
+def read_view(wh: Warehouse, name: str) -> DataFrame:
+    """A published view by name, over all batches committed so far; any other name is an error."""
+    if name not in VIEW_NAMES or not wh.spark.catalog.tableExists(name):
         raise UnknownView(name)
-    return spark.table(name)
+    publish_views(wh.spark, wh.tables())  # a view keeps the files that its tables had when it was made
+    return wh.spark.table(name)

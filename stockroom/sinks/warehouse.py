@@ -16,7 +16,6 @@ without touching what the stopped attempt left behind.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -39,7 +38,6 @@ SCHEMAS = {
 }
 
 TABLES = ["regions", "resellers", "products", "production", "order_headers", "order_lines"]
-KEY_COLUMNS = {"products": "product_key", "order_headers": "order_key", "order_lines": "line_key"}
 
 
 def _schema(name: str) -> StructType:
@@ -98,11 +96,6 @@ class Warehouse:
         ids = self.committed_ids()
         return {t: self.table(t, ids) for t in TABLES}
 
-    def max_key(self, table: str) -> int:
-        col = KEY_COLUMNS[table]
-        v = self.table(table).agg(F.max(col)).first()[0]
-        return int(v or 0)
-
     def marks(self) -> dict[str, int]:
         """Current high-water mark per master source table (absent: never marked)."""
         rows = self.table("marks").groupBy("source_table").agg(F.max("last_id").alias("m")).collect()
@@ -139,7 +132,3 @@ class Warehouse:
             [(attempt.batch_id, when, run_label)], SCHEMAS["_commits"])
         row.coalesce(1).write.mode("errorifexists").parquet(
             f"{self._path('_commits')}/commit_id={attempt.commit_id}")
-
-
-def warehouse_at(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, os.path.join(root, "warehouse") if not root.endswith("warehouse") else root)

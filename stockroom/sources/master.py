@@ -51,5 +51,6 @@ def above_marks(tables: dict[str, DataFrame], marks: dict[str, int | None]) -> d
         if df is None:
             continue
         m = marks.get(c.source)
-        out[c.source] = df if m is None else df.where(F.col(c.key) > F.lit(m))
+        # A table without its key column is read whole, then rejected for its structure.
+        out[c.source] = df if m is None or c.key not in df.columns else df.where(F.col(c.key) > F.lit(m))
     return out
