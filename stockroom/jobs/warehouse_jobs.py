@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,13 @@ from stockroom.operators.orders import (
     assign_keys, attach_lines, bucket_count, chosen_headers, key_headers, order_number_conflicts, split_order_headers,
     split_order_lines,
 )
+from stockroom.operators.returns import returned_lines
 from stockroom.plans.batch import StopBeforeCommit, load_masters, run_batch
 from stockroom.sinks.audit import AuditLog, event_rows, events
+from stockroom.session import work_root
+from stockroom.sinks.returns import write_returned_files
 from stockroom.sinks.warehouse import SCHEMAS, Warehouse
+from stockroom.sources.inbox import scanned_lines
 from stockroom.staging import saved
 
 
@@ -83,6 +88,14 @@ def rejects_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.unionByName(whole).groupBy("file_name", "reason").agg(F.sum("row_count").cast("bigint").alias("row_count"))
 
 
+def lines_to_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rejected line as it was sent, also written as one file per inbox file for its reseller."""
+    cb = clean_batch(spark, source_dir)
+    lines = saved(returned_lines(scanned_lines(inbox(spark, source_dir)), cb.scan.manifest, cb.scan.rows, cb.tagged))
+    write_returned_files(lines, work_root(spark, f"returns-{uuid.uuid4().hex}"))
+    return lines
+
+
 def loaded_lines(tables: dict[str, DataFrame]) -> DataFrame:
     """Committed lines with their attached header and business product id."""
     h = tables["order_headers"].select("order_key", "order_number", "order_date", "reseller_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -69,8 +69,14 @@ def write_locale_csv(df: DataFrame, folder: str, file_name: str) -> str | None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written export: line_no (1 = header) and line, without BOM or line end."""
-    whole = spark.read.option("wholetext", True).text(path)
-    text = F.regexp_replace(F.regexp_replace("value", "^" + BOM, ""), "\n$", "")
-    parts = whole.select(F.posexplode(F.split(text, "\n")).alias("i", "line"))
-    return parts.select((F.col("i") + 1).cast("int").alias("line_no"), "line")
+    """Lines of a written export: line_no (1 = header) and line, without BOM or line end.
+
+    Lines are numbered inside each block of the file, after a count of the blocks before it.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        "value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("block").count().select("block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("block").orderBy("place"))
+    numbered = lines.join(blocks, "block").select(number.cast("int").alias("line_no"), "value")
+    return numbered.select("line_no", F.when(F.col("line_no") == 1, F.ltrim("value", F.lit(BOM))).otherwise(F.col("value")).alias("line"))

@@ -2,8 +2,7 @@
 
 An inbox is two DataFrames, ``files`` (file_id, file_name, size_bytes,
 modified_at) and ``lines`` (file_id, line_no, line).  ``read_inbox_tables``
-loads them from Parquet; ``read_inbox_folder`` builds them from a folder of
-CSV files.  Everything downstream works on these two frames.
+loads them from Parquet.  Everything downstream works on these two frames.
 
 Lines are shuffled once, on (file_id, block) where a block is a fixed run of
 line numbers.  Per-file facts (header, field counts, encoding) are aggregated
@@ -229,7 +228,7 @@ def extract_feed(rows: DataFrame) -> DataFrame:
     picked = [_cell_at(F.col("cells"), F.col("positions")[t]).alias(t) for t in FEED_TARGETS]
     extra_values = F.transform("extra_positions", lambda p: _cell_at(F.col("cells"), p))
     return rows.select(
-        "file_id", "file_name", "modified_at", "row_number", *picked,
+        "file_id", "file_name", "modified_at", "row_number", "line_no", *picked,
         F.map_from_arrays("extra_keys", extra_values).alias("extra"),
     )
 

@@ -100,6 +100,7 @@ def test_batch_loads_reports_and_exports(spark, scratch):
         ("c13", day(2025, 7, 14), 3, "gamma", "ile-basse", 2, 5, Decimal("14.33")),
         ("c2", day(2025, 7, 11), 2, "beta", "île-basse", 1, 3, Decimal("6.75"))]
     export = read_lines(spark, res.export_path).orderBy("line_no").collect()
+    assert [r.line_no for r in export] == [1, 2, 3]
     assert export[0].line == "id_produit;nom_produit;total_prod;total_cmds;stock"
     assert export[1].line == "101;widget;50;12;38"
     assert res.export_path.endswith("etat_stocks_2026-01-01_06-00.csv")
