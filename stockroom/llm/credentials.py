@@ -18,9 +18,9 @@ PATTERNS = {
 }
 #: What each part of a credential may look like. None of them tells much by itself.
 PARTS = {
-    "identifier": r"(?<![A-Za-z0-9])(?=[A-Z0-9]{0,31}[0-9])[A-Z][A-Z0-9]{15,31}(?![A-Za-z0-9])|(?i:\b(?:user(?:name)?|login|client_?id|account))\x20?[:=]\x20?[A-Za-z0-9_.@-]{3,64}",
-    "secret": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]{0,127}[0-9])(?=[a-z0-9+/_-]{0,127}[A-Z])(?=[A-Z0-9+/_-]{0,127}[a-z])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/=_-])",
-    "endpoint": r"\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?|\b(?i:host|server|endpoint)\x20?[:=]\x20?[A-Za-z0-9.-]{3,253}",
+    "identifier": r"(?<![A-Za-z0-9])(?=[A-Z0-9]{0,31}[0-9])[A-Z][A-Z0-9]{15,31}(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account(?:_?name)?)\x20?[:=]\x20?[A-Za-z0-9_.@-]{3,64}",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,127}[0-9])(?=[a-z0-9+/_-]{0,127}[A-Z])(?=[A-Z0-9+/_-]{0,127}[a-z])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/=_-])",
+    "endpoint": r"\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?|(?<![A-Za-z0-9])(?i:host|server|endpoint)\x20?[:=]\x20?[A-Za-z0-9.-]{3,253}",
 }
 #: Parts belong together when at most this many characters lie between their starts.
 SCOPE = 300
