@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.common import table
@@ -19,10 +19,10 @@ PATTERNS = {
 #: What each part of a credential may look like. None of them tells much by itself.
 PARTS = {
     "identifier": r"(?<![A-Za-z0-9])(?=[A-Z0-9]{0,31}[0-9])[A-Z][A-Z0-9]{15,31}(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account(?:_?name)?)\x20?[:=]\x20?[A-Za-z0-9_.@-]{3,64}",
-    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,127}[0-9])(?=[a-z0-9+/_-]{0,127}[A-Z])(?=[A-Z0-9+/_-]{0,127}[a-z])[A-Za-z0-9+/_-]{20,128}={0,2}(?![A-Za-z0-9+/=_-])",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/=_-])",
     "endpoint": r"\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?|(?<![A-Za-z0-9])(?i:host|server|endpoint)\x20?[:=]\x20?[A-Za-z0-9.-]{3,253}",
 }
-#: Parts belong together when at most this many characters lie between their starts.
+#: Parts belong together when at most this many characters lie between them.
 SCOPE = 300
 
 
@@ -32,17 +32,20 @@ def _long_enough(kind: Column, value: Column) -> Column:
 
 
 def linked_parts(parts: DataFrame) -> DataFrame:
-    """The rows of `parts` (doc, part, start, ...) whose complements stand within SCOPE characters.
+    """The rows of `parts` (doc, part, start, end, ...) whose complements stand within SCOPE characters.
 
     An identifier needs a secret and a secret an identifier or an endpoint; an endpoint needs a secret.
-    Each row meets the others of its own and the neighbouring stretches of its text, so that a long text's
-    parts are never all paired.
+    Each row meets only the nearest others on both sides, so that a long text's parts are never all paired.
     """
-    cell = F.floor(F.col("start") / SCOPE)
-    other = parts.select(F.col("doc").alias("d"), F.col("part").alias("with"), F.col("start").alias("s"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("c")).distinct()
-    complement = F.when(F.col("part") == "secret", F.col("with") != "secret").otherwise(F.col("with") == "secret")
-    near = (F.col("doc") == F.col("d")) & (cell == F.col("c")) & (F.abs(F.col("start") - F.col("s")) <= SCOPE)
-    return parts.join(other, near & complement, "left_semi")
+    place = Window.partitionBy("doc")
+    earlier, later = place.orderBy("start"), place.orderBy(F.desc("start"))
+
+    def near(other: Column) -> Column:
+        behind = F.col("start") - F.max(F.when(other, F.col("end"))).over(earlier) <= SCOPE
+        return behind | (F.min(F.when(other, F.col("start"))).over(later) - F.col("end") <= SCOPE)
+
+    secret = F.col("part") == "secret"
+    return parts.withColumn("near", F.when(secret, near(~secret)).otherwise(near(secret))).where("near").drop("near")
 
 
 def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
