@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from stockroom.llm.common import table
 
@@ -117,8 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str
     rows = docs.select(F.col(text_col).alias("t"), F.col(id_col).alias("id")).join(F.broadcast(drawn), "id").select("t", F.col("id").cast("long"), *[F.col(c).cast("int") for c in categories])
     got = rows.mapInArrow(run, "signs array<binary>, id long, " + ", ".join(f"{c} int" for c in categories)).toArrow().sort_by("id")
     texts = [set(s) for s in got.column("signs").to_pylist()]
-    # Copies would make chance words of one text look telling; texts of equal lowest hashes count once.
-    once = list({tuple(sorted(map(xxh64_intdigest, t))[:2]): k for k, t in enumerate(texts)}.values())
+    # Copies would make chance words of one text look telling; texts that show the same signs count once.
+    once = list({frozenset(t): k for k, t in enumerate(texts)}.values())
     if len(once) <= FOLDS:
         return []
     return learn_chain([texts[k] for k in once], np.stack([got.column(c).to_numpy()[once] for c in categories], axis=1))

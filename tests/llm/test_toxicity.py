@@ -1,5 +1,7 @@
 import random
 
+from xxhash import xxh64_intdigest
+
 from stockroom.llm import toxicity
 
 WORDS = [a + b for a in ("river", "Stone", "cloud", "tree", "house", "green") for b in map(str, range(400))]
@@ -34,3 +36,13 @@ def test_copies_of_one_text_teach_nothing(spark):
     docs = spark.createDataFrame([(i, "nitwit stone") for i in range(20)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2, 1 - i % 2) for i in range(20)], "doc_id long, quality int, toxic int")
     assert {(r.toxic, r.toxic_probability) for r in toxicity.judge(docs, labels).collect()} == {(False, None)}
+
+
+def test_different_texts_teach_though_they_share_words(spark):
+    rnd = random.Random(3)
+    made = [made_up(i, rnd) for i in range(200)]
+    shared = " ".join(sorted(map(str.lower, WORDS), key=xxh64_intdigest)[:9])
+    docs = spark.createDataFrame([(i, f"{shared} {t}") for i, (t, *_) in enumerate(made)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q, x) for i, (_, q, x) in enumerate(made)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.toxic for r in toxicity.judge(docs, labels).collect()}
+    assert sum(got[i] == bool(x) for i, (*_, x) in enumerate(made)) >= 196
