@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,21 @@ from pyspark.sql import functions as F
 
 from stockroom.staging import saved
 
-_KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list}
+_KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
+
+#: The schema of the schemas that fault() understands in full.
+SCHEMA = {"type": ["object", "boolean"], "additionalProperties": False}
+_KIND, _SCHEMAS = {"enum": list(_KINDS)}, {"type": "array", "minItems": 1, "items": SCHEMA}
+SCHEMA["properties"] = {
+    "type": {"anyOf": [_KIND, {"type": "array", "minItems": 1, "items": _KIND}]}, "enum": {"type": "array"}, "const": True,
+    "properties": {"type": "object", "additionalProperties": SCHEMA}, "required": {"type": "array", "items": {"type": "string"}},
+    "additionalProperties": SCHEMA, "items": SCHEMA, "uniqueItems": {"type": "boolean"},
+    "allOf": _SCHEMAS, "anyOf": _SCHEMAS, "oneOf": _SCHEMAS, "not": SCHEMA,
+    "pattern": {"type": "string", "format": "regex"}, "format": {"const": "regex"}, "multipleOf": {"type": "number", "exclusiveMinimum": 0},
+    **dict.fromkeys(["minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"], {"type": "number"}),
+    **dict.fromkeys(["minLength", "maxLength", "minItems", "maxItems", "minProperties", "maxProperties"], {"type": "integer", "minimum": 0}),
+    **dict.fromkeys(["$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly"], True),
+}
 
 
 def canonical(value) -> str:
@@ -19,26 +35,87 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def fault(value, schema: dict, at: str = "arguments") -> str | None:
-    """Why a value breaks a JSON schema of type, enum, properties, required, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return f"{at}: not {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+def _is(value, kind: str) -> bool:
+    return isinstance(value, _KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool))
+
+
+def _key(value):
+    """Equal for equal JSON values only: 1 is 1.0, but not true."""
+    if isinstance(value, dict):
+        return "object", frozenset((k, _key(v)) for k, v in value.items())
+    if isinstance(value, list):
+        return "array", tuple(map(_key, value))
+    return ("boolean", value) if isinstance(value, bool) else value
+
+
+def _is_regex(text: str) -> bool:
+    try:
+        return bool(re.compile(text))
+    except re.error:
+        return False
+
+
+def _size_fault(value, schema: dict) -> str | None:
+    """Why a number, or the length of a text, list or object, is out of bounds."""
+    if _is(value, "number"):
+        if "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"] or "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"]:
+            return "out of range"
+        if "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+            return f"not a multiple of {schema['multipleOf']}"
+        size, least, most = value, "minimum", "maximum"
+    elif what := {str: "Length", list: "Items", dict: "Properties"}.get(type(value)):
+        size, least, most = len(value), f"min{what}", f"max{what}"
+    else:
+        return None
+    if least in schema and size < schema[least]:
+        return f"below {least}"
+    return f"above {most}" if most in schema and size > schema[most] else None
+
+
+def fault(value, schema: dict | bool, at: str = "arguments") -> str | None:
+    """Why a value breaks a JSON schema, which must itself keep to SCHEMA. Patterns are Python's."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, k) for k in kinds):
+        return f"{at}: not {' or '.join(kinds)}"
+    if "enum" in schema and _key(value) not in map(_key, schema["enum"]):
         return f"{at}: not a listed value"
+    if "const" in schema and _key(value) != _key(schema["const"]):
+        return f"{at}: not the one value allowed"
+    if found := _size_fault(value, schema):
+        return f"{at}: {found}"
+    if isinstance(value, str):
+        if "pattern" in schema and not re.search(schema["pattern"], value):
+            return f"{at}: does not match its pattern"
+        if schema.get("format") == "regex" and not _is_regex(value):
+            return f"{at}: not a regular expression"
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name, inner in value.items():
-            if name in known:
-                if found := fault(inner, known[name], f"{at}.{name}"):
-                    return found
-            elif schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
-    if isinstance(value, list) and "items" in schema:
-        return next((f for k, x in enumerate(value) if (f := fault(x, schema["items"], f"{at}[{k}]"))), None)
+            if found := fault(inner, known.get(name, others), f"{at}.{name}"):
+                return found
+    if isinstance(value, list):
+        if schema.get("uniqueItems") and len(set(map(_key, value))) < len(value):
+            return f"{at}: repeats an item"
+        for k, inner in enumerate(value):
+            if found := fault(inner, schema.get("items", True), f"{at}[{k}]"):
+                return found
+    for inner in schema.get("allOf", []):
+        if found := fault(value, inner, at):
+            return found
+    if "anyOf" in schema and all(fault(value, s, at) for s in schema["anyOf"]):
+        return f"{at}: fits no schema of anyOf"
+    if "oneOf" in schema and sum(not fault(value, s, at) for s in schema["oneOf"]) != 1:
+        return f"{at}: does not fit exactly one schema of oneOf"
+    if "not" in schema and not fault(value, schema["not"], at):
+        return f"{at}: fits what it must not"
     return None
 
 
@@ -81,8 +158,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     order, see call_order()), status, fault and message. Status is the first that holds: no_call (a result
     without a call), cyclic, unknown_tool, bad_arguments, no_result, or ok; only ok ones have a message. Of
     repeated identifiers the earliest row counts, by turn and then by content. Rows whose conv_id or call_id
-    is null link with nothing and are left out.
+    is null link with nothing and are left out. Schemas with keywords that would not be checked are refused.
     """
+    for name, schema in schemas.items():
+        if found := fault(schema, SCHEMA, name):
+            raise ValueError(f"Unsupported schema: {found}")
     keys = ["conv_id", "call_id"]
     calls = saved(
         calls.dropna(subset=keys).groupBy(*keys).agg(F.min(F.struct(F.coalesce("turn", F.lit(0)).alias("turn"), "name", "arguments", F.coalesce("needs", F.array()).cast("array<string>").alias("needs"))).alias("c")).select(*keys, "c.*")

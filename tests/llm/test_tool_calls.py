@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from stockroom.llm.tool_calls import call_order, fault, link_tool_calls
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False, "properties": {"a": {"type": "number"}, "of": {"type": "array", "items": {"type": "integer"}}}}}
@@ -44,3 +46,28 @@ def test_faults_name_their_place():
     assert fault({"a": 1, "of": [1, True]}, SCHEMAS["add"]) == "arguments.of[1]: not integer"
     assert fault({"a": 1, "b": 1}, SCHEMAS["add"]) == "arguments.b: unknown"
     assert fault({}, SCHEMAS["add"]) == "arguments.a: missing"
+
+
+@pytest.mark.parametrize("schema, good, bad", [
+    ({"type": "null"}, [None], [0, False]),
+    ({"type": ["string", "null"]}, ["a", None], [1]),
+    ({"minimum": 1, "exclusiveMaximum": 3}, [1, 2.9, "0"], [0, 3]),
+    ({"exclusiveMinimum": 1, "maximum": 3}, [3], [1, 4]),
+    ({"multipleOf": 0.1}, [0.3, 7], [0.35]),
+    ({"pattern": "^a+$", "minLength": 2, "maxLength": 3}, ["aa", 5], ["a", "ab", "aaaa"]),
+    ({"minItems": 1, "maxItems": 2, "uniqueItems": True}, [[1], [1, True]], [[], [1, 1.0], [1, 2, 3]]),
+    ({"minProperties": 1, "maxProperties": 1, "additionalProperties": {"type": "integer"}}, [{"a": 1}], [{}, {"a": "1"}, {"a": 1, "b": 1}]),
+    ({"const": {"a": [1]}}, [{"a": [1.0]}], [{"a": [True]}, None]),
+    ({"enum": [1, None]}, [1, None], [True]),
+    ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, ["a", 6], [4]),
+    ({"oneOf": [{"minimum": 1}, {"minimum": 5}]}, [3], [0, 6]),
+    ({"allOf": [{"minimum": 1}, {"maximum": 5}], "not": {"const": 2}}, [3], [0, 2, 6]),
+])
+def test_each_keyword_is_checked(schema, good, bad):
+    assert [v for v in good if fault(v, schema)] == [] and [v for v in bad if not fault(v, schema)] == []
+
+
+@pytest.mark.parametrize("inner", [{"$ref": "#/x"}, {"type": "text"}, {"pattern": "("}, {"minimum": "1"}, {"items": [{}]}, {"anyOf": [{"contains": {}}]}])
+def test_schemas_that_would_not_be_checked_in_full_are_refused(inner):
+    with pytest.raises(ValueError, match="add.properties.a"):
+        link_tool_calls(None, None, {"add": {"properties": {"a": inner}}})
