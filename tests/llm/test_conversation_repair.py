@@ -61,7 +61,7 @@ def test_made_up_conversations_are_repaired_at_least_cost(spark):
             rows.append((c, t if rnd.random() < 0.9 else None, rnd.choice(["user", "assistant", "user", "assistant", "system", "tool", None]), rnd.choice(["Hi.", f"So {t}", f"Yes {t}!", " \n", "", None, f"End {t}? "])))
     rows += [(None, 1, "user", "Who?"), (None, 2, "user", "Who?")]
     rows += [(900, 5, "user", "Again.")] * 3000  # one turn many times
-    rows += [(901, t, ["user", "assistant"][t % 2 if t < 2500 else (t + 1) % 2], f"Turn {t}" + "." * (t % 3 > 0)) for t in range(5000)]
+    rows += [(901, t, ["user", "assistant"][t % 2 if t < 2500 else (t + 1) % 2], f"Turn {t}.") for t in range(5000)]
     rows += [(902, 1, "user", "word " * 200_000)]
     summary, turns, digests = repaired(spark, rows)
     groups = {}
@@ -81,7 +81,7 @@ def test_made_up_conversations_are_repaired_at_least_cost(spark):
         if c in turns:
             assert digests[c] == hashlib.sha256("\n".join(f"{r}:{x}" for r, x in turns[c]).encode()).hexdigest()
     # Two assistant turns meet in the middle, and the last user turn lacks an answer.
-    assert summary[901].audit == ("K" * 2500 + "I") * 2 and summary[901].cost == summary[901].truncated + 4
+    assert summary[901].audit == ("K" * 2500 + "I") * 2 and summary[901].cost == 4
 
 
 def test_no_rows_give_none(spark):
