@@ -7,7 +7,7 @@ from math import exp, log, prod
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.common import table
+from stockroom.llm.common import free_name, table
 from stockroom.llm.spans import digest, find_spans
 from stockroom.staging import saved
 
@@ -151,17 +151,18 @@ def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` with each stretch of personal data replaced by its kind, as in [EMAIL]."""
+    """`docs` with each stretch of personal data replaced by its kind, as in [EMAIL]. Other columns stay, whatever their names."""
     order = Window.partitionBy("doc").orderBy("start", "end", "kind")
     spans = personal_spans(docs, doc_id, text).withColumn("reach", F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)))
     runs = spans.withColumn("run", F.sum(F.when(F.col("start") < F.col("reach"), 0).otherwise(1)).over(order))
     cuts = runs.groupBy("doc", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", F.struct("start", "end", "kind")).alias("kind"))
-    cuts = cuts.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("cuts")).withColumnRenamed("doc", "_doc")
-    part = F.expr(f"""array_join(transform(sequence(0, size(cuts)), i -> concat(
-        if(i = 0, '', concat('[', upper(cuts[i - 1].kind), ']')),
-        substring(`{text}`, if(i = 0, 0, cuts[i - 1].end) + 1, if(i = size(cuts), length(`{text}`), cuts[i].start) - if(i = 0, 0, cuts[i - 1].end)))), '')""")
-    part = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(part)
-    return docs.join(cuts, docs[doc_id] == cuts["_doc"], "left").select(*[part.alias(c) if c == text else docs[c] for c in docs.columns])
+    name = free_name(docs, "cuts")
+    cuts = saved(cuts.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias(name)))
+    part = F.expr(f"""array_join(transform(sequence(0, size({name})), i -> concat(
+        if(i = 0, '', concat('[', upper({name}[i - 1].kind), ']')),
+        substring(`{text}`, if(i = 0, 0, {name}[i - 1].end) + 1, if(i = size({name}), length(`{text}`), {name}[i].start) - if(i = 0, 0, {name}[i - 1].end)))), '')""")
+    part = F.when(F.col(name).isNull(), F.col(f"`{text}`")).otherwise(part)
+    return docs.join(cuts, docs[doc_id] == cuts["doc"], "left").select(*[part.alias(c) if c == text else docs[c] for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
