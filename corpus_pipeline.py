@@ -3,6 +3,10 @@
 `run(spark, folder)` reads the tables documents, labels and benchmark in `folder`. Each stage's result is
 written as Parquet to the shared work folder and read by the next, so that a lost executor costs no more
 than its own tasks. Document ids must be unique.
+
+Documents whose text is null or empty are kept (near-duplicate removal keeps one of each kind), an empty
+table gives an empty one, and columns beside those of documents pass through unchanged, whatever their
+names; only `pieces` and `restored` are replaced. Without usable labels no document counts as toxic.
 """
 
 from __future__ import annotations
@@ -11,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import decontamination, personal_data, pieces, simhash, toxicity
-from stockroom.llm.common import table
+from stockroom.llm.common import free_name, table
 from stockroom.staging import saved
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_gone")), F.col("doc_id") == F.col("_gone"), "left_anti")
+    # The saved ids have a known size, so that the planner spares the texts a shuffle where it can.
+    gone = saved(ids.select("doc_id"))
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain, trained on the labels, doesn't judge toxic."""
-    return _without(docs, toxicity.judge(docs, table(spark, folder, "labels")).where("toxic"))
+    return toxicity.without_toxic(docs, table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +47,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their pieces, and whether these spell the text again."""
-    done = pieces.decode(pieces.encode(docs), to="decoded")
-    return done.withColumn("restored", F.expr("text <=> decoded")).drop("decoded")
+    decoded = free_name(docs, "decoded")
+    done = pieces.decode(pieces.encode(docs), to=decoded)
+    return done.withColumn("restored", F.col("text").eqNullSafe(F.col(decoded))).drop(decoded)
 
 
 STAGES = [
