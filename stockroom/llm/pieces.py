@@ -187,12 +187,24 @@ def _lattices(path: str | None, sharpness: float) -> Lattices:
     return Lattices(_model(path), sharpness)
 
 
-def _adding(df: DataFrame, name: str, kind: T.DataType) -> tuple[DataFrame, T.StructType]:
-    rest = df.select(*[F.col(f"`{c}`") for c in df.columns if c != name])
-    return rest, T.StructType([*rest.schema.fields, T.StructField(name, kind)])
+def _adding(df: DataFrame, **new: T.DataType) -> tuple[DataFrame, T.StructType]:
+    rest = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in new])
+    return rest, T.StructType([*rest.schema.fields, *(T.StructField(n, kind) for n, kind in new.items())])
 
 
-def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None, sharpness: float = 0.5, seed: int = 0) -> DataFrame:
+class Decoder:
+    """Texts from their pieces."""
+
+    def __init__(self, model: SentencePieceProcessor):
+        self.spelt = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())]
+
+    def __call__(self, rows: pa.ListArray) -> Iterator[str | None]:
+        ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
+        for a, b, ok in zip(ends, ends[1:], rows.is_valid().to_pylist()):
+            yield b"".join(map(self.spelt.__getitem__, ids[a:b].tolist()))[1:].decode() if ok else None
+
+
+def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None, sharpness: float = 0.5, seed: int = 0, restored: str | None = None) -> DataFrame:
     """Add `pieces`, a segmentation of the whole text drawn from its piece lattice.
 
     Sums over all ways to reach each place in the text are filtered forwards, and pieces are drawn
@@ -200,13 +212,15 @@ def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str |
     equal keys and texts get equal pieces. A higher `sharpness` favours likely segmentations. Characters
     without a piece are spelt in bytes, so the model's own decoder restores every text. Null texts
     have null pieces, empty ones none. `model` is a file that all executors reach, by default
-    piece_bpe_32k.model in TOKENIZER_DIR. An existing column `pieces` is replaced.
+    piece_bpe_32k.model in TOKENIZER_DIR. A name given as `restored` adds whether decoding the pieces gives
+    the text again. Existing columns of the new names are replaced.
     """
-    df, schema = _adding(df, "pieces", T.ArrayType(T.IntegerType()))
+    df, schema = _adding(df, pieces=T.ArrayType(T.IntegerType()), **({restored: T.BooleanType()} if restored else {}))
     keys, texts = df.columns.index(key), df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = _lattices(model, sharpness)
+        decode = Decoder(_model(model)) if restored else None
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             at = 0
@@ -218,7 +232,9 @@ def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str |
                 seeds = np.array([xxh64_intdigest(repr(k), seed) for k in part.column(keys).to_pylist()], np.uint64)
                 pieces, counts = lattices.sample([t or "" for t in found], seeds)
                 offsets = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32), mask=np.array([t is None for t in found] + [False]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, pieces)], schema.names)
+                drawn = pa.ListArray.from_arrays(offsets, pieces)
+                same = [pa.array([a == b for a, b in zip(found, decode(drawn))], pa.bool_())] if decode else []
+                yield pa.RecordBatch.from_arrays([*part.columns, drawn, *same], schema.names)
                 at = end
 
     return df.mapInArrow(run, schema)
@@ -226,22 +242,18 @@ def encode(df: DataFrame, key: str = "doc_id", text: str = "text", model: str |
 
 def decode(df: DataFrame, model: str | None = None, to: str = "decoded") -> DataFrame:
     """Add the text that `pieces` spell, null for null. An existing column of that name is replaced."""
-    df, schema = _adding(df, to, T.StringType())
+    df, schema = _adding(df, **{to: T.StringType()})
     column = df.columns.index("pieces")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _model(model)
-        spelt = [bytes([int(own.id_to_piece(i)[1:-1], 16)]) if own.is_byte(i) else own.id_to_piece(i).replace("▁", " ").encode() for i in range(own.get_piece_size())]
+        texts = Decoder(_model(model))
         for batch in batches:
-            rows = batch.column(column)
-            ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-            texts = [b"".join(map(spelt.__getitem__, ids[a:b].tolist()))[1:].decode() if ok else None for a, b, ok in zip(ends, ends[1:], rows.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts(batch.column(column)), pa.string())], schema.names)
 
     return df.mapInArrow(run, schema)
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled pieces of every document, and whether decoding them gives its text again."""
-    done = decode(encode(table(spark, folder, "documents").select("doc_id", "text")))
-    return done.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.expr("text <=> decoded").alias("restored"))
+    done = encode(table(spark, folder, "documents").select("doc_id", "text"), restored="restored")
+    return done.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "restored")
