@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import decontamination, personal_data, pieces, simhash, toxicity
-from stockroom.llm.common import free_name, table
+from stockroom.llm.common import table
 from stockroom.staging import saved
 
 
@@ -47,9 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their pieces, and whether these spell the text again."""
-    decoded = free_name(docs, "decoded")
-    done = pieces.decode(pieces.encode(docs), to=decoded)
-    return done.withColumn("restored", F.col("text").eqNullSafe(F.col(decoded))).drop(decoded)
+    return pieces.encode(docs, restored="restored")
 
 
 STAGES = [
