@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.staging import saved
+from stockroom.staging import discard, saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = saved(small.union(lowest).distinct())
+        before, links = links, saved(small.union(lowest).distinct())
+        discard(before)
     centres = links.select(F.col("b").alias("id")).distinct()
     return links.toDF("id", "component").union(centres.select("id", F.col("id").alias("component")))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +16,15 @@ from stockroom.staging import saved
 
 #: Vectors that the rotations are learned from, at most. Every vector is coded and searched.
 LEARNED_FROM = 20_000
-ROTATIONS = 5
-CODE_BITS, KEY_BITS = 64, 16
+CODE_BITS = 64
+#: A bit of two vectors' codes is alike with this chance where their cosine is only just high enough (0.95), and
+#: this is how often such a pair should share a key: 1 - exp(-3) is 95 %.
+ALIKE, SHARED_KEYS = 0.9, 3
 #: Vectors of one bucket that are compared in one piece of work.
 BLOCK = 2048
 
 
-def learn_rotations(sample: np.ndarray, bits: int, rotations: int = ROTATIONS, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotations(sample: np.ndarray, bits: int, rotations: int, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """The mean of the sample, and matrices that turn centred vectors into balanced binary codes.
 
     Iterative quantisation: the codes are the signs of the rotated principal components; rotation and
@@ -41,22 +44,34 @@ def learn_rotations(sample: np.ndarray, bits: int, rotations: int = ROTATIONS, s
     return mean, np.stack(out)
 
 
+def index_shape(vectors: int, bits: int) -> tuple[int, int]:
+    """How many rotations to learn, and the bits of a key.
+
+    Keys grow with the logarithm of the number of vectors, so that chance fills no bucket at any size, and
+    their number grows as they are harder to share.
+    """
+    key = max(8, vectors.bit_length() + 3)
+    return -(-math.ceil(SHARED_KEYS / ALIKE**key) * key // bits), key
+
+
 def vector_links(vectors: DataFrame, least: float) -> DataFrame:
     """(id, n, root): how many copies are linked to each of `vectors` (id, copies, v: unit array<double>), in parts.
 
-    The codes are cut into keys of KEY_BITS; vectors that share one of them meet, and the original vectors
+    The codes are cut into keys, see index_shape(); vectors that share one of them meet, and the original vectors
     decide. A pair counts in the first key that it shares only. The rows' edges (id, root) connect what is linked.
     """
     sample = np.array([r.v for r in vectors.select("v").orderBy(F.xxhash64("id")).limit(LEARNED_FROM).collect()])
     if len(sample) < 2:
         return vectors.select("id", F.lit(0).cast("long").alias("n"), F.col("id").alias("root")).limit(0)
-    mean, turns = learn_rotations(sample, min(CODE_BITS, sample.shape[1]))
+    width = min(CODE_BITS, sample.shape[1])
+    rotations, key = index_shape(vectors.count(), width)
+    mean, turns = learn_rotations(sample, width, rotations)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("array<long>")
     def keys(vs: pd.Series) -> pd.Series:
         bits = (np.stack(vs) - mean) @ np.concatenate(list(turns), axis=1) > 0
-        cut = [bits[:, k : k + KEY_BITS] @ (1 << np.arange(len(bits[0][k : k + KEY_BITS]))) for k in range(0, bits.shape[1], KEY_BITS)]
-        return pd.Series(list(np.stack(cut, axis=1).astype(np.int32)))
+        cut = [bits[:, k : k + key] @ (1 << np.arange(key)) for k in range(0, bits.shape[1] - key + 1, key)]
+        return pd.Series(list(np.stack(cut, axis=1)))
 
     coded = saved(vectors.select("id", "copies", "v", keys("v").alias("keys")))
     meets = coded.select("*", F.posexplode("keys").alias("t", "k"))

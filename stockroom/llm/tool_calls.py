@@ -6,15 +6,21 @@ import json
 import re
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.staging import saved
+from stockroom.staging import discard, saved
 
 _KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
+#: Calls and needs of a conversation that one task orders in one piece, at most.
+TOGETHER = 100_000
+#: The step of cyclic calls.
+NEVER = 1 << 40
+
 #: The schema of the schemas that fault() understands in full.
 SCHEMA = {"type": ["object", "boolean"], "additionalProperties": False}
 _KIND, _SCHEMAS = {"enum": list(_KINDS)}, {"type": "array", "minItems": 1, "items": SCHEMA}
@@ -119,20 +125,73 @@ def fault(value, schema: dict | bool, at: str = "arguments") -> str | None:
     return None
 
 
+def place_calls(calls: list[dict]) -> Iterator[tuple[int, int, bool]]:
+    """(after_turn, step, cyclic) of each of a conversation's calls, see call_order()."""
+    at = {c["call_id"]: k for k, c in enumerate(calls)}
+    needs = [{at[n] for n in c["needs"] or () if n in at} for c in calls]
+    needed_by: list[list[int]] = [[] for _ in calls]
+    for k, inner in enumerate(needs):
+        for n in inner:
+            needed_by[n].append(k)
+    # The latest turn among a call and all that it needs, found from the latest calls on.
+    after: dict[int, int] = {}
+    for k in sorted(range(len(calls)), key=lambda k: -calls[k]["turn"]):
+        waiting = [k]
+        while waiting:
+            n = waiting.pop()
+            if n not in after:
+                after[n] = calls[k]["turn"]
+                waiting += needed_by[n]
+    # Only needs of the same place in time set the steps; calls that never become free are cyclic.
+    open_needs = [sum(after[n] == after[k] for n in inner) for k, inner in enumerate(needs)]
+    step, free = [0] * len(calls), [k for k, n in enumerate(open_needs) if not n]
+    for k in free:
+        for later in needed_by[k]:
+            if after[later] == after[k]:
+                step[later] = max(step[later], step[k] + 1)
+                open_needs[later] -= 1
+                if not open_needs[later]:
+                    free.append(later)
+    for k, n in enumerate(open_needs):
+        yield after[k], NEVER if n else step[k], n > 0
+
+
 def call_order(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, after_turn, step, cyclic) of `calls` (conv_id, call_id, turn, needs array<string>).
 
     Sorting a conversation by (after_turn, step, turn, call_id) puts each call behind all that it needs.
     A call keeps its own turn unless it needs a call of the same or a later turn; then it follows that one.
-    Only such calls move, round by round, so that long conversations of ordinary calls cost one round. Calls
-    that need themselves by way of others are cyclic, and so are those that must follow them out of turn. Unknown needs are ignored.
+    Calls that need themselves by way of others are cyclic, and so are those that must follow them out of
+    turn. Unknown needs are ignored. A conversation is ordered in one piece unless its calls and needs are
+    more than TOGETHER; these are ordered by joins, in as many rounds as their longest chain out of turn.
     """
+    large = saved(calls.groupBy("conv_id").agg(F.sum(1 + F.coalesce(F.size("needs"), F.lit(0))).alias("n")).where(F.col("n") > TOGETHER).select("conv_id"))
+    if large.isEmpty():
+        return _order_at_once(calls)
+    return _order_at_once(calls.join(large, "conv_id", "left_anti")).union(_order_in_rounds(calls.join(large, "conv_id", "left_semi")))
+
+
+def _order_at_once(calls: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found = [[dict(zip(names, (c["call_id"], *place))) for c, place in zip(conv, place_calls(conv))] for conv in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, kind)], ["conv_id", "places"])
+
+    names = ["call_id", "after_turn", "step", "cyclic"]
+    kind = pa.list_(pa.struct(list(zip(names, (pa.string(), pa.int64(), pa.int64(), pa.bool_())))))
+    whole = calls.groupBy("conv_id").agg(F.collect_list(F.struct("call_id", F.col("turn").cast("long").alias("turn"), "needs")).alias("calls"))
+    placed = whole.mapInArrow(run, f"conv_id {dict(calls.dtypes)['conv_id']}, places array<struct<call_id: string, after_turn: long, step: long, cyclic: boolean>>")
+    return placed.select("conv_id", F.inline("places"))
+
+
+def _order_in_rounds(calls: DataFrame) -> DataFrame:
     keys = ["conv_id", "call_id"]
     needs = saved(
         calls.select("conv_id", "call_id", F.explode("needs").alias("need")).distinct()
         .join(calls.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"])
     )
-    place = saved(calls.select(*keys, F.struct(F.col("turn").alias("after_turn"), F.lit(0).cast("long").alias("step")).alias("place"), F.lit(0).alias("moved"), F.lit(False).alias("cyclic")))
+    place = saved(calls.select(*keys, F.struct(F.col("turn").cast("long").alias("after_turn"), F.lit(0).cast("long").alias("step")).alias("place"), F.lit(0).alias("moved"), F.lit(False).alias("cyclic")))
+    settled = []
     while True:
         behind = F.struct(F.col("place.after_turn").alias("after_turn"), (F.col("place.step") + 1).alias("step"))
         least = (
@@ -140,14 +199,18 @@ def call_order(calls: DataFrame) -> DataFrame:
             .groupBy(*keys).agg(F.max(behind).alias("least"))
         )
         moves = saved(place.where("not cyclic").join(least, keys).where("least > place").select(*keys, "least"))
+        active = moves.select("conv_id").distinct()
+        settled.append(saved(place.join(active, "conv_id", "left_anti").select(*keys, "place.after_turn", "place.step", "cyclic")))
         if moves.isEmpty():
-            return place.select(*keys, "place.after_turn", "place.step", "cyclic")
-        new = place.join(moves, keys, "left").select(*keys, F.coalesce("least", "place").alias("place"), F.when(F.col("least").isNull(), F.col("moved")).otherwise(1).alias("moved"), "cyclic")
+            return reduce(DataFrame.union, settled)
+        new = place.join(active, "conv_id", "left_semi").join(moves, keys, "left").select(*keys, F.coalesce("least", "place").alias("place"), F.when(F.col("least").isNull(), F.col("moved")).otherwise(1).alias("moved"), "cyclic")
         # Without a cycle, no chain of moved calls is longer than their number in the conversation.
         most = new.groupBy("conv_id").agg(F.sum("moved").alias("most")).where("most > 0")
         cyclic = F.col("cyclic") | F.coalesce(F.col("place.step") > F.col("most"), F.lit(False))
-        step = F.when(cyclic, F.lit(1 << 40)).otherwise(F.col("place.step"))
-        place = saved(new.join(most, "conv_id", "left").select(*keys, F.struct("place.after_turn", step.alias("step")).alias("place"), "moved", cyclic.alias("cyclic")))
+        step = F.when(cyclic, F.lit(NEVER)).otherwise(F.col("place.step"))
+        before, place = place, saved(new.join(most, "conv_id", "left").select(*keys, F.struct("place.after_turn", step.alias("step")).alias("place"), "moved", cyclic.alias("cyclic")))
+        discard(before)
+        discard(moves)
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:

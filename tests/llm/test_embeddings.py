@@ -33,3 +33,9 @@ def test_links_and_components_match_brute_force(spark, monkeypatch):
     assert {i: r.component_id for i, r in got.items()} == group
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
     assert embeddings.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_keys_grow_with_the_vectors():
+    for n in (100, 10_000, 10**6, 10**9):
+        rotations, key = embeddings.index_shape(n, 64)
+        assert 2**key > 4 * n and 1 - (1 - embeddings.ALIKE**key) ** (rotations * 64 // key) > 0.94

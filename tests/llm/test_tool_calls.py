@@ -1,7 +1,9 @@
 import json
+import random
 
 import pytest
 
+from stockroom.llm import tool_calls
 from stockroom.llm.tool_calls import call_order, fault, link_tool_calls
 
 SCHEMAS = {"add": {"type": "object", "required": ["a"], "additionalProperties": False, "properties": {"a": {"type": "number"}, "of": {"type": "array", "items": {"type": "integer"}}}}}
@@ -42,6 +44,24 @@ def test_long_chains_follow_what_they_need(spark):
     assert all(got[2, f"c{i}"] == (5, 5 - i) for i in range(6))
 
 
+def by_rule(calls):
+    """Each call's place, raised until it stands behind all it needs; a place that rises for ever is cyclic."""
+    place = {c: (turn, 0) for c, (turn, _) in calls.items()}
+    for _ in range(len(calls) ** 2 + 2):
+        place = {c: max([(turn, 0), *((place[n][0], place[n][1] + 1) for n in needs if n in place)]) for c, (turn, needs) in calls.items()}
+    return {c: (t, step, False) if step <= len(calls) else (t, tool_calls.NEVER, True) for c, (t, step) in place.items()}
+
+
+@pytest.mark.parametrize("together", [0, 100_000])
+def test_order_matches_the_rule_in_one_piece_and_in_rounds(spark, monkeypatch, together):
+    monkeypatch.setattr(tool_calls, "TOGETHER", together)
+    rnd = random.Random(6)
+    convs = {v: {f"c{k}": (rnd.randint(0, 4), rnd.sample([f"c{i}" for i in range(9)], rnd.choice([0, 0, 1, 1, 2]))) for k in range(rnd.randint(1, 8))} for v in range(40)}
+    rows = [(v, c, *call) for v, calls in convs.items() for c, call in calls.items()]
+    got = call_order(spark.createDataFrame(rows, "conv_id long, call_id string, turn long, needs array<string>")).collect()
+    assert {(r.conv_id, r.call_id): (r.after_turn, r.step, r.cyclic) for r in got} == {(v, c): p for v, calls in convs.items() for c, p in by_rule(calls).items()}
+
+
 def test_faults_name_their_place():
     assert fault({"a": 1, "of": [1, True]}, SCHEMAS["add"]) == "arguments.of[1]: not integer"
     assert fault({"a": 1, "b": 1}, SCHEMAS["add"]) == "arguments.b: unknown"
