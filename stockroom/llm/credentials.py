@@ -18,9 +18,9 @@ PATTERNS = {
 }
 #: What each part of a credential may look like. None of them tells much by itself.
 PARTS = {
-    "identifier": r"(?<![A-Za-z0-9])(?=[A-Z0-9]{0,31}[0-9])[A-Z][A-Z0-9]{15,31}(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account(?:_?name)?)\x20?[:=]\x20?[A-Za-z0-9_.@-]{3,64}",
+    "identifier": r"""(?<![A-Za-z0-9])(?=[A-Z]++[0-9])[A-Z0-9]{16,}+(?![A-Za-z0-9])|(?<![A-Za-z0-9])(?i:user(?:name)?|login|client_?id|account(?:_?name)?)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9_.@-]{3,}+""",
     "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/=_-])",
-    "endpoint": r"\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?|(?<![A-Za-z0-9])(?i:host|server|endpoint)\x20?[:=]\x20?[A-Za-z0-9.-]{3,253}",
+    "endpoint": r"""\b(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[A-Za-z0-9.-]{1,253}(?::[0-9]{1,5})?|(?<![A-Za-z0-9])(?i:host|server|endpoint)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9.-]{3,}+""",
 }
 #: Parts belong together when at most this many characters lie between them.
 SCOPE = 300
@@ -55,7 +55,7 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     look like such are reported only where complementary parts stand together; base spans count as parts,
     and what overlaps one is not reported again. Null and empty texts have none. Document ids must be unique.
     """
-    gate = rf"{KEYWORDS}|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{20}}|://|(?i:user|login|client|account|host|server|endpoint)[a-zA-Z_]{{0,6}}\x20?[:=]|[A-Z0-9]{{16}}"
+    gate = rf"""{KEYWORDS}|AKIA|[0-9a-f]{{24}}|[A-Za-z0-9+/_-]{{20}}|://|(?i:user|login|client|account|host|server|endpoint)[a-zA-Z_]{{0,6}}["']?\x20*+[:=]|[A-Z0-9]{{16}}"""
     texts = saved(docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("t")).where(F.col("t").rlike(gate)))
     base = saved(find_spans(texts, PATTERNS).where(_long_enough(F.col("kind"), F.col("value"))).select("doc", "kind", "start", "end"))
     strong = base.select("doc", "kind", "start", "end", F.when(F.col("kind") == "access", "identifier").otherwise("secret").alias("part"), F.lit(True).alias("base"))
