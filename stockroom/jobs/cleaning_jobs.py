@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.contracts import (
-    FORBIDDEN_VALUE, MASTER_BY_TABLE, MASTER_CONTRACTS, ORPHAN_KEY,
+    FORBIDDEN_VALUE, MASTER_CONTRACTS, ORPHAN_KEY,
 )
-from stockroom.jobs.common import DEFAULT_AS_OF, clean_batch, domains, inbox, masters, scan
+from stockroom.jobs.common import DEFAULT_AS_OF, clean_batch, domains, masters, scan
 from stockroom.operators.feed import (
     tag_orphans,
     format_errors, negative_columns, tag_already_loaded, tag_duplicates, tag_value_rules, type_feed,
 )
 from stockroom.operators.master import (
-    ORDER_COLUMNS, clean_masters, missing_columns, type_master,
+    clean_masters, missing_columns,
 )
+from stockroom.functions.parse import parse_date
 from stockroom.functions.text import normalize_text
-from stockroom.sources.inbox import scan_inbox
 from stockroom.staging import saved
 
 # Landing date splitting the example inbox into an already-loaded part and a new batch.
@@ -35,10 +35,10 @@ def parsed_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parsed_production_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = masters(spark, source_dir)["production_runs"]
-    typed = type_master(src, MASTER_BY_TABLE["production"])
-    raw = src.select("production_id", F.col("production_date").alias("production_date_raw"))
-    return raw.join(typed.select("production_id", "production_date"), "production_id")
+    """Production dates as they came, and as parsed."""
+    raw = F.col("production_date")
+    return masters(spark, source_dir)["production_runs"].select(
+        "production_id", raw.alias("production_date_raw"), parse_date(raw.cast("string")).alias("production_date"))
 
 
 def format_error_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,11 +78,10 @@ def already_loaded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     The warehouse is taken to hold every order number of the accepted files that
     landed before the split date; the later files form the batch.
     """
-    ib = inbox(spark, source_dir)
-    before = ib.only_files(ib.files.where(F.col("modified_at") < F.lit(LOADED_BEFORE).cast("timestamp_ntz")))
-    after = ib.only_files(ib.files.where(F.col("modified_at") >= F.lit(LOADED_BEFORE).cast("timestamp_ntz")))
-    loaded = type_feed(scan_inbox(before).rows).where(F.col("order_number").isNotNull()).select("order_number")
-    batch = tag_value_rules(type_feed(scan_inbox(after).rows), DEFAULT_AS_OF)
+    rows = _typed_rows(spark, source_dir)
+    early = F.col("modified_at") < F.lit(LOADED_BEFORE).cast("timestamp_ntz")
+    loaded = rows.where(early & F.col("order_number").isNotNull()).select("order_number")
+    batch = tag_value_rules(rows.where(~early), DEFAULT_AS_OF)
     batch = batch.where(F.col("reason").isNull())
     t = tag_already_loaded(batch, loaded)
     return t.where(F.col("reason").isNotNull()).select("file_id", "row_number", "order_number")

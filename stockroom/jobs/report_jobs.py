@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,7 @@ def stock_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_2024_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the 2024 revenue-by-region report as a French-locale CSV and return its lines."""
     report = reports.revenue_by_region_period(_tables(spark, source_dir), *YEAR_2024)
-    folder = work_root(spark, "exports")
+    folder = work_root(spark, f"exports-{uuid.uuid4().hex}")  # names go by the minute
     when = dt.datetime.now().replace(second=0, microsecond=0)
     name = export_name("ca_region", period_tag(*YEAR_2024), when)
     path = write_locale_csv(report, folder, name)

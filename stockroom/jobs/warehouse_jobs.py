@@ -147,9 +147,7 @@ def two_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lw = loaded_warehouse(spark, source_dir)
-    ids = lw.warehouse.committed_ids()
-    log = AuditLog(spark, lw.warehouse.root).read().where(F.col("run_id").isin(ids))
-    return log.groupBy("event_type", "source").agg(F.count("*").alias("event_count"))
+    return AuditLog(spark, lw.warehouse.root).counts()
 
 
 def batch_marks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,11 +217,7 @@ def append_masters(wh: Warehouse, rows: dict[str, DataFrame], when: dt.datetime)
         inserted[c.table] = saved(fit)
         skipped = skipped.union(unfit.select(F.lit(c.table), "source_id", "constraint"))
     skipped = saved(skipped)
-    commit_id, counts = commit_masters(wh, inserted, [], "append")
-    AuditLog(spark, wh.root).append([
-        events(skipped, CONSTRAINT_VIOLATION, F.col("table_name"), F.concat_ws(" ", "source_id", "constraint"), when),
-        event_rows(spark, [(STAGE_DONE, t, f"{n} rows inserted") for t, n in counts.items()], when)], commit_id)
-    return counts, skipped
+    return commit_masters(wh, inserted, [], "append", when, skipped), skipped
 
 
 def master_increment(spark: SparkSession, source_dir: str, marks: dict | None = None) -> DataFrame:
@@ -256,8 +250,11 @@ def master_increment(spark: SparkSession, source_dir: str, marks: dict | None =
 
 
 def commit_masters(wh: Warehouse, accepted: dict[str, DataFrame], marks_rows: list[tuple[str, int]],
-                   label: str) -> tuple[str, dict[str, int]]:
-    """Commit accepted master rows and marks as one batch with no orders; returns its id and the rows per table."""
+                   label: str, when: dt.datetime = DEFAULT_RUN_TIME, skipped: DataFrame | None = None) -> dict[str, int]:
+    """Commit accepted master rows and marks as one batch with no orders; returns the rows per table.
+
+    ``skipped`` rows (table_name, source_id, constraint) are logged in the same commit.
+    """
     spark = wh.spark
     attempt = wh.begin()
     committed = {t: wh.table(t) for t in ["products", "order_headers", "order_lines"]}
@@ -265,5 +262,9 @@ def commit_masters(wh: Warehouse, accepted: dict[str, DataFrame], marks_rows: li
     for name in ["order_headers", "order_lines", "consumed_files"]:
         wh.write(attempt, name, spark.createDataFrame([], wh_schema(name)))
     wh.write(attempt, "marks", spark.createDataFrame(marks_rows, wh_schema("marks")))
+    log = [event_rows(spark, [(STAGE_DONE, t, f"{n} rows inserted") for t, n in counts.items()], when)]
+    if skipped is not None:
+        log.append(events(skipped, CONSTRAINT_VIOLATION, F.col("table_name"), F.concat_ws(" ", "source_id", "constraint"), when))
+    AuditLog(spark, wh.root).append(log, attempt.commit_id)
     wh.commit(attempt, label)
-    return attempt.commit_id, counts
+    return counts

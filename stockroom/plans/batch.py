@@ -176,17 +176,18 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     wh.write(attempt, "consumed_files", due.select("file_id", "file_name", "size_bytes", "modified_at"))
     if stop_after == "commit":
         raise StopBeforeCommit("stopped before the commit row")
-    wh.commit(attempt, run_label, now)
     milestones.append((STAGE_DONE, "load", f"commit {attempt.commit_id}"))
+    audit.append([*frames, event_rows(spark, milestones, now)], attempt.commit_id)
+    if stop_after == "audit":
+        raise StopBeforeCommit("stopped after the events, before the commit row")
+    wh.commit(attempt, run_label, now)
 
     # ---- post-load --------------------------------------------------------
     export_path = None
     if refresh:
         export_path, found = post_load_refresh(spark, wh, export_dir, now)
-        milestones += found
+        audit.append([event_rows(spark, found, now)], attempt.commit_id)
 
-    frames.append(event_rows(spark, milestones, now))
-    audit.append(frames, attempt.commit_id)
     return BatchResult(attempt.commit_id, attempt.batch_id, True, counts, export_path,
                        stages={"tagged": tagged, "manifest": manifest, **judged})
 
@@ -291,9 +292,8 @@ def _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frame
     counts.setdefault(("order_headers", "loaded"), 0)
     wh.write(attempt, "marks", spark.createDataFrame(marks_rows or [], "source_table string, last_id bigint"))
     wh.write(attempt, "consumed_files", due.select("file_id", "file_name", "size_bytes", "modified_at"))
+    audit.append([*frames, event_rows(spark, milestones, now)], attempt.commit_id)
     wh.commit(attempt, run_label, now)
-    frames.append(event_rows(spark, milestones, now))
-    audit.append(frames, attempt.commit_id)
     return BatchResult(attempt.commit_id, attempt.batch_id, True, counts, None, True, stages or {})
 
 

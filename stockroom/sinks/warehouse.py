@@ -109,6 +109,22 @@ class Warehouse:
         return int(v or 0) + 1
 
     # ---- writing -------------------------------------------------------
+    def bootstrap(self) -> bool:
+        """Create the six tables empty, in a first commit, unless a committed warehouse exists.
+
+        Marks and rows belong to the commit that wrote them, so what a lost or never committed
+        warehouse left in the folder stays forgotten, and the next load reads every master row.
+        Returns whether the warehouse was created.
+        """
+        if self.exists():
+            return False
+        attempt = self.begin()
+        for name in SCHEMAS:
+            if name != "_commits":
+                self.write(attempt, name, self.spark.createDataFrame([], SCHEMAS[name]))
+        self.commit(attempt, "bootstrap")
+        return True
+
     def begin(self) -> Attempt:
         batch = self.next_batch_id()
         return Attempt(f"b{batch:08d}-{uuid.uuid4().hex[:12]}", batch, [])

@@ -54,7 +54,7 @@ def is_csv_name(name: Column) -> Column:
 
 
 def blocked_lines(inbox: Inbox, partitions: int | None = None) -> DataFrame:
-    """Distinct lines hash-partitioned by (file_id, block), cleaned and split.
+    """Lines, unique by (file_id, line_no), hash-partitioned by (file_id, block), cleaned and split.
 
     Columns: file_id, block, line_no, raw_line, text (no CR, no BOM on line 1),
     is_blank, is_data (non-blank after line 1), valid_utf8, cells (raw split).
@@ -62,12 +62,10 @@ def blocked_lines(inbox: Inbox, partitions: int | None = None) -> DataFrame:
     spark = inbox.lines.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = inbox.lines.withColumn("block", F.floor(F.col("line_no") / BLOCK_LINES).cast("long"))
-    keyed = keyed.repartition(n, "file_id", "block")
-    # Copies of one (file_id, line_no) hold the same text; keep one.
-    distinct = keyed.groupBy("file_id", "block", "line_no").agg(F.any_value("line").alias("raw_line"))
+    keyed = keyed.repartition(n, "file_id", "block").withColumnRenamed("line", "raw_line")
     text = clean_line(F.col("raw_line"), F.col("line_no"))
     return (
-        distinct
+        keyed
         .withColumn("text", text)
         .withColumn("is_blank", F.col("text") == "")
         .withColumn("is_data", (F.col("line_no") > 1) & ~F.col("is_blank"))
@@ -260,6 +258,5 @@ def scan_inbox(inbox: Inbox, materialize: bool = True) -> FeedScan:
 def scanned_lines(inbox: Inbox) -> DataFrame:
     """Lines of every CSV file in the listing: file_id, file_name, line_no, line."""
     files = inbox.files.where(is_csv_name(F.col("file_name"))).select("file_id", "file_name")
-    lines = inbox.lines.dropDuplicates(["file_id", "line_no"])
-    return lines.join(files, "file_id").select(
+    return inbox.lines.join(files, "file_id").select(
         "file_id", "file_name", "line_no", clean_line(F.col("line"), F.col("line_no")).alias("line"))
