@@ -53,7 +53,7 @@ def masters(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 _STAGED: dict[str, object] = {}
 
 
-def _staged(spark: SparkSession, source_dir: str, label: str, build):
+def once_per_input(spark: SparkSession, source_dir: str, label: str, build):
     """Build once per input and session; the result's frames are checkpointed, so later
     jobs over the same folder read the staged rows instead of re-parsing the inbox."""
     key = spark.sparkContext.applicationId + ":" + label + ":" + _fingerprint(spark, source_dir, label)
@@ -67,7 +67,7 @@ def scan(spark: SparkSession, source_dir: str) -> FeedScan:
     def build():
         sc = scan_inbox(inbox(spark, source_dir))
         return FeedScan(saved(sc.manifest), saved(sc.rows))
-    return _staged(spark, source_dir, "scan", build)
+    return once_per_input(spark, source_dir, "scan", build)
 
 
 @dataclass
@@ -97,7 +97,7 @@ def clean_batch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> Cl
         d = domains(judged)
         tagged = saved(clean_feed(sc.rows, as_of, d["reseller"], d["product"]))
         return CleanBatch(sc, judged, tagged)
-    return _staged(spark, source_dir, f"clean:{as_of}", build)
+    return once_per_input(spark, source_dir, f"clean:{as_of}", build)
 
 
 def _fingerprint(spark: SparkSession, source_dir: str, extra: str) -> str:

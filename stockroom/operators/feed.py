@@ -59,17 +59,17 @@ def type_feed(rows: DataFrame) -> DataFrame:
     )
 
 
-def format_errors(rows: DataFrame) -> DataFrame:
-    """One bad_format row per extracted row and typed column that is null after parsing."""
+def format_errors(rows: DataFrame, *also: str) -> DataFrame:
+    """One bad_format row per extracted row and typed column that is null after parsing, with the columns ``also``."""
     typed = rows.select(
-        "file_id", "file_name", "row_number",
+        "file_id", "file_name", "row_number", *also,
         F.array_compact(F.array(
             F.when(parse_date(F.col("order_date")).isNull(), F.lit("order_date")),
             F.when(parse_decimal(null_if_token(F.col("quantity"))).isNull(), F.lit("quantity")),
             F.when(parse_decimal(null_if_token(F.col("unit_price"))).isNull(), F.lit("unit_price")),
         )).alias("cols"))
     return typed.select(
-        "file_id", "file_name", "row_number", F.explode("cols").alias("column_name"),
+        "file_id", "file_name", "row_number", *also, F.explode("cols").alias("column_name"),
         F.lit("bad_format").alias("event_type"))
 
 
@@ -107,12 +107,15 @@ def tag_already_loaded(tagged: DataFrame, loaded_orders: DataFrame | None) -> Da
         .otherwise(F.col("reason"))).drop("_known")
 
 
-def tag_duplicates(tagged: DataFrame) -> DataFrame:
-    """Mark still-clean rows equal to an earlier clean row; add first_file_id, first_row_number."""
+def tag_duplicates(tagged: DataFrame, *within: str) -> DataFrame:
+    """Mark still-clean rows equal to an earlier clean row; add first_file_id, first_row_number.
+
+    Rows that differ in a column of ``within`` are never copies of each other.
+    """
     clean = tagged.where(F.col("reason").isNull())
     rest = tagged.where(F.col("reason").isNotNull()).select(
         "*", F.lit(None).cast("bigint").alias("first_file_id"), F.lit(None).cast("int").alias("first_row_number"))
-    firsts = first_of_groups(clean, DEDUP_COLUMNS, ARRIVAL)
+    firsts = first_of_groups(clean, [*DEDUP_COLUMNS, *within], ARRIVAL)
     is_first = (F.col("first_file_id") == F.col("file_id")) & (F.col("first_row_number") == F.col("row_number"))
     judged = firsts.select(
         *[F.col(c) for c in clean.columns if c != "reason"],
@@ -160,6 +163,24 @@ def clean_feed(rows: DataFrame, as_of, resellers: DataFrame, products: DataFrame
     return tag_constraints(t)
 
 
+def clean_feed_runs(rows: DataFrame, run: Column, as_of, resellers: DataFrame, products: DataFrame,
+                    loaded_orders: DataFrame) -> DataFrame:
+    """Judge the rows of many successive runs at once, as if each had followed the runs before it.
+
+    ``run`` orders the runs; the result has it as column ``run``. An order number loads in the first run
+    that holds a row of it which passes the value, key and storage rules, so later runs find it loaded.
+    """
+    t = tag_value_rules(type_feed(rows).withColumn("run", run), as_of)
+    t = saved(tag_already_loaded(t, loaded_orders))
+    fit = tag_constraints(tag_orphans(t.where(F.col("reason").isNull()), resellers, products)).where(F.col("reason").isNull())
+    loads = fit.groupBy(F.col("order_number").alias("_number")).agg(F.min("run").alias("_loads"))
+    t = t.join(loads, t["order_number"] == loads["_number"], "left")
+    t = t.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("_loads") < F.col("run")), F.lit(ALREADY_LOADED))
+                     .otherwise(F.col("reason"))).drop("_number", "_loads")
+    t = tag_duplicates(saved(t), "run")
+    return tag_constraints(tag_orphans(t, resellers, products))
+
+
 def loadable_quantity(c: Column) -> Column:
     """Quantity as the warehouse stores it: rounded half away from zero to an int."""
     return round_half_away(c).cast("int")

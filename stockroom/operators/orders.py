@@ -41,20 +41,21 @@ def assign_keys(df: DataFrame, key_name: str, bucket_by: list[str], order_by: li
     return keyed.drop("_bucket", "_offset")
 
 
-def split_order_headers(clean: DataFrame) -> DataFrame:
+def split_order_headers(clean: DataFrame, *also: str) -> DataFrame:
     """One header per distinct (order_number, order_date, reseller_id), with its first row.
 
     Columns: order_number, order_date, reseller_id, first_file_name, first_file_id,
-    first_row_number, line_count.  A partial aggregate; no window over rows.
+    first_row_number, line_count, and ``also``, columns on which the lines of an order number agree.
+    A partial aggregate; no window over rows.
     """
-    g = clean.groupBy(*HEADER_KEY).agg(
+    g = clean.groupBy(*HEADER_KEY, *also).agg(
         F.min(F.struct(*ARRIVAL)).alias("_first"), F.count("*").alias("line_count"))
     return g.select(
         *HEADER_KEY,
         F.col("_first.file_name").alias("first_file_name"),
         F.col("_first.file_id").alias("first_file_id"),
         F.col("_first.row_number").alias("first_row_number"),
-        "line_count",
+        "line_count", *also,
     )
 
 

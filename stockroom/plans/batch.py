@@ -76,6 +76,14 @@ def warehouse_keys(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {c.table: tables[c.table].select(F.col(c.key).alias("key_value")) for c in MASTER_CONTRACTS}
 
 
+def key_domain(table: str, key: str, committed: dict[str, DataFrame], accepted: dict[str, DataFrame]) -> DataFrame:
+    """Valid keys of a table: those in the warehouse and those accepted in this batch."""
+    keys = committed[table].select(F.col(key).alias("key_value"))
+    if table in accepted:
+        keys = keys.unionByName(accepted[table].select(F.col(key).alias("key_value")))
+    return keys.distinct()
+
+
 def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame], wh: Warehouse,
               as_of=None, run_time: dt.datetime | None = None, export_dir: str | None = None,
               stop_after: str | None = None, read_masters: bool = True,
@@ -105,7 +113,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     feed_rows = saved(scan.rows)
     increments = above_marks(masters, marks) if read_masters else {}
 
-    frames.append(_file_events(manifest, now))
+    frames.append(file_events(manifest, now))
     milestones += conformity_events(increments)
     master_read = {}
     for c in MASTER_CONTRACTS:
@@ -131,32 +139,18 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     judged = {t: saved(df) for t, df in judged.items()}
     batch_keys = {t: df.where(F.col("reason").isNull()) for t, df in judged.items()}
 
-    def domain(table: str, key: str) -> DataFrame:
-        parts = [committed[table].select(F.col(key).alias("key_value"))]
-        if table in batch_keys:
-            parts.append(batch_keys[table].select(F.col(key).alias("key_value")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-
     loaded_orders = committed["order_headers"].select("order_number")
-    tagged = saved(clean_feed(feed_rows, as_of, domain("resellers", "reseller_id"),
-                              domain("products", "product_id"), loaded_orders))
+    tagged = saved(clean_feed(feed_rows, as_of, key_domain("resellers", "reseller_id", committed, batch_keys),
+                              key_domain("products", "product_id", committed, batch_keys), loaded_orders))
 
-    frames.append(_feed_events(feed_rows, tagged, now))
-    for c in MASTER_CONTRACTS:
-        if c.table in judged:
-            frames.append(_master_events(judged[c.table], c, now))
-            frames.append(events(bad_formats(increments[c.source], c), BAD_FORMAT, F.lit(c.source),
-                                 F.concat_ws(" ", F.lit(c.key), F.col("source_id").cast("string"),
-                                             F.col("column_name")), now))
+    frames.append(feed_events(feed_rows, tagged, now))
+    frames += master_events(increments, judged, now)
     milestones.append((STAGE_DONE, "transform", "batch judged"))
 
     feed_clean = tagged.where(F.col("reason").isNull())
     clean_counts = {t: df.count() for t, df in batch_keys.items()}
     feed_clean_n = feed_clean.count()
-    marks_rows = _marks(judged)
+    marks_rows = new_marks(judged)
 
     if feed_clean_n == 0 and sum(clean_counts.values()) == 0:
         for t in COUNT_TABLES:
@@ -252,19 +246,28 @@ def load_orders(wh: Warehouse, attempt, committed: dict[str, DataFrame], feed_cl
                 lookup: DataFrame, stop_after: str | None = None) -> dict[str, int]:
     """Write order headers and lines; each line attaches to the last-arrived header of its number."""
     n: dict[str, int] = {}
+    headers, lines = keyed_orders(committed, feed_clean, lookup)
+    _put(wh, attempt, "order_headers", headers, n, stop_after)
+    _put(wh, attempt, "order_lines", lines, n, stop_after)
+    return n
+
+
+def keyed_orders(committed: dict[str, DataFrame], feed_clean: DataFrame, lookup: DataFrame,
+                 *also: str) -> tuple[DataFrame, DataFrame]:
+    """Headers and lines of clean rows as the warehouse stores them, with keys above those it holds.
+
+    Both keep the columns ``also``, on which the rows of an order number agree.
+    """
     buckets = bucket_count(feed_clean.count())
-    headers = key_headers(split_order_headers(feed_clean), _max(committed["order_headers"], "order_key"), buckets)
+    headers = key_headers(split_order_headers(feed_clean, *also), _max(committed["order_headers"], "order_key"), buckets)
     headers = saved(headers)  # the warehouse keeps no file names, which decide the header that lines attach to
-    _put(wh, attempt, "order_headers", headers, n, stop_after)
     chosen = chosen_headers(headers)
     lines = saved(attach_lines(feed_clean, chosen).join(lookup, "product_id"))  # read twice to number them
     lines = assign_keys(lines, "line_key", ["file_id", "row_number"], ["file_name", "file_id", "row_number"],
                         _max(committed["order_lines"], "line_key"), buckets)
-    _put(wh, attempt, "order_lines", lines.select(
+    return headers, lines.select(
         "line_key", F.col("h_order_key").alias("order_key"), "product_key",
-        loadable_quantity(F.col("quantity")).alias("quantity"), "unit_price", "file_id", "row_number"),
-        n, stop_after)
-    return n
+        loadable_quantity(F.col("quantity")).alias("quantity"), "unit_price", "file_id", "row_number", *also)
 
 
 def _max(df: DataFrame, col: str) -> int:
@@ -272,7 +275,7 @@ def _max(df: DataFrame, col: str) -> int:
     return int(v or 0)
 
 
-def _marks(judged: dict[str, DataFrame]) -> list[tuple[str, int]]:
+def new_marks(judged: dict[str, DataFrame]) -> list[tuple[str, int]]:
     """Greatest id per master table among rows passing the value and duplicate checks."""
     out = []
     for c in MASTER_CONTRACTS:
@@ -297,7 +300,7 @@ def _finish_empty(spark, wh, attempt, due, marks_rows, counts, milestones, frame
     return BatchResult(attempt.commit_id, attempt.batch_id, True, counts, None, True, stages or {})
 
 
-def _file_events(manifest: DataFrame, now) -> DataFrame:
+def file_events(manifest: DataFrame, now, run_id=None) -> DataFrame:
     status = F.col("status")
     etype = (F.when(status == "accepted", F.lit(FILE_READ))
              .when(status == "unreadable", F.lit(FILE_UNREADABLE))
@@ -306,20 +309,32 @@ def _file_events(manifest: DataFrame, now) -> DataFrame:
            .when(status == "unreadable", F.col("unreadable_reason"))
            .when(status == "missing_columns", F.array_join("missing", ","))
            .otherwise(F.array_join("doubled", ",")))
-    return events(manifest.where(status != "ignored"), etype, F.col("file_name"), msg, now)
+    return events(manifest.where(status != "ignored"), etype, F.col("file_name"), msg, now, run_id)
 
 
-def _feed_events(rows: DataFrame, tagged: DataFrame, now) -> DataFrame:
-    fmt = events(format_errors(rows), BAD_FORMAT, F.col("file_name"),
-                 F.concat_ws(" ", F.lit("row"), F.col("row_number").cast("string"), F.col("column_name")), now)
+def feed_events(rows: DataFrame, tagged: DataFrame, now, run_id: str | None = None) -> DataFrame:
+    """A bad_format event per row and column that can't be parsed, and one per rejected row.
+
+    ``run_id`` names the column of both tables that holds each row's run, where there are several.
+    """
+    also, run = ([run_id], F.col(run_id)) if run_id else ([], None)
+    fmt = events(format_errors(rows, *also), BAD_FORMAT, F.col("file_name"),
+                 F.concat_ws(" ", F.lit("row"), F.col("row_number").cast("string"), F.col("column_name")), now, run)
     rej = events(tagged.where(F.col("reason").isNotNull()), F.col("reason"), F.col("file_name"),
-                 F.concat_ws(" ", F.lit("row"), F.col("row_number").cast("string")), now)
+                 F.concat_ws(" ", F.lit("row"), F.col("row_number").cast("string")), now, run)
     return fmt.unionByName(rej)
 
 
-def _master_events(judged: DataFrame, contract, now) -> DataFrame:
-    return events(judged.where(F.col("reason").isNotNull()), F.col("reason"), F.lit(contract.source),
-                  F.concat_ws(" ", F.lit(contract.key), F.col(contract.key).cast("string")), now)
+def master_events(increments: dict[str, DataFrame], judged: dict[str, DataFrame], now) -> list[DataFrame]:
+    """An event per rejected master row, and one per row and column that can't be parsed."""
+    out = []
+    for c in MASTER_CONTRACTS:
+        if c.table in judged:
+            out.append(events(judged[c.table].where(F.col("reason").isNotNull()), F.col("reason"), F.lit(c.source),
+                              F.concat_ws(" ", F.lit(c.key), F.col(c.key).cast("string")), now))
+            out.append(events(bad_formats(increments[c.source], c), BAD_FORMAT, F.lit(c.source),
+                              F.concat_ws(" ", F.lit(c.key), F.col("source_id").cast("string"), F.col("column_name")), now))
+    return out
 
 
 def post_load_refresh(spark: SparkSession, wh: Warehouse, export_dir: str | None,

@@ -85,12 +85,15 @@ class Warehouse:
     def exists(self) -> bool:
         return bool(self.committed_ids())
 
-    def table(self, name: str, ids: list[str] | None = None) -> DataFrame:
-        """Committed rows of a table, without the commit column."""
+    def by_commit(self, name: str, ids: list[str] | None = None) -> DataFrame:
+        """Committed rows of a table with their commit_id."""
         ids = self.committed_ids() if ids is None else ids
-        df = self._read_all(name).where(F.col("commit_id").isin(ids)) if ids else \
+        return self._read_all(name).where(F.col("commit_id").isin(ids)) if ids else \
             self.spark.createDataFrame([], _schema(name))
-        return df.drop("commit_id")
+
+    def table(self, name: str, ids: list[str] | None = None) -> DataFrame:
+        """Committed rows of a table, without the commit column."""
+        return self.by_commit(name, ids).drop("commit_id")
 
     def tables(self) -> dict[str, DataFrame]:
         ids = self.committed_ids()
@@ -125,8 +128,9 @@ class Warehouse:
         self.commit(attempt, "bootstrap")
         return True
 
-    def begin(self) -> Attempt:
-        batch = self.next_batch_id()
+    def begin(self, after: Attempt | None = None) -> Attempt:
+        """A new attempt, numbered after the committed batches or ``after`` another attempt."""
+        batch = after.batch_id + 1 if after else self.next_batch_id()
         return Attempt(f"b{batch:08d}-{uuid.uuid4().hex[:12]}", batch, [])
 
     def write(self, attempt: Attempt, name: str, df: DataFrame) -> None:
@@ -136,6 +140,13 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(f"{self._path(name)}/commit_id={attempt.commit_id}")
         attempt.written.append(name)
 
+    def write_runs(self, name: str, df: DataFrame) -> None:
+        """Write a table's rows of several attempts at once, each to the attempt its commit_id names."""
+        fields = _schema(name).fields
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        # A run's rows lie together, but a large run is split over tasks.
+        out.hint("rebalance", "commit_id").write.mode("append").partitionBy("commit_id").parquet(self._path(name))
+
     def written(self, attempt: Attempt, name: str) -> DataFrame:
         """What this attempt wrote to a table."""
         schema = StructType.fromDDL(SCHEMAS[name])
