@@ -75,6 +75,16 @@ def orders_with_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.order_history(_tables(spark, source_dir))
 
 
+def served_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When production covers each loaded order line."""
+    wh = loaded_warehouse(spark, source_dir).warehouse
+    return reports.order_fulfilment(wh.tables(), wh.consumed_files())
+
+
+def margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_margin_summary(_tables(spark, source_dir))
+
+
 def negative_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.negative_stock(_tables(spark, source_dir))
 

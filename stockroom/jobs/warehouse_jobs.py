@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ from stockroom.plans.batch import StopBeforeCommit, load_masters, run_batch
 from stockroom.sinks.audit import AuditLog, event_rows, events
 from stockroom.session import work_root
 from stockroom.sinks.returns import write_returned_files
-from stockroom.sinks.warehouse import SCHEMAS, Warehouse
-from stockroom.sources.inbox import scanned_lines
+from stockroom.sinks.warehouse import SCHEMAS, TABLES, Warehouse
+from stockroom.sources.inbox import Inbox, scanned_lines
 from stockroom.staging import saved
 
 
@@ -249,6 +250,15 @@ def master_increment(spark: SparkSession, source_dir: str, marks: dict | None =
     return spark.createDataFrame(rows, "source_table string, rows_read bigint, rows_loaded bigint, new_mark bigint")
 
 
+def bootstrapped_counts(wh: Warehouse, files: Inbox, sources: dict[str, DataFrame], as_of, when: dt.datetime) -> DataFrame:
+    """Rows per warehouse table after creating the warehouse where it is absent and loading one batch."""
+    wh.bootstrap()
+    run_batch(wh.spark, files, sources, wh, as_of, when)
+    tables = wh.tables()
+    return reduce(DataFrame.unionByName, [
+        tables[t].agg(F.count("*").alias("row_count")).select(F.lit(t).alias("table_name"), "row_count") for t in TABLES])
+
+
 def commit_masters(wh: Warehouse, accepted: dict[str, DataFrame], marks_rows: list[tuple[str, int]],
                    label: str, when: dt.datetime = DEFAULT_RUN_TIME, skipped: DataFrame | None = None) -> dict[str, int]:
     """Commit accepted master rows and marks as one batch with no orders; returns the rows per table.

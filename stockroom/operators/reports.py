@@ -121,6 +121,54 @@ def stock_ledger(wh: dict[str, DataFrame]) -> DataFrame:
         "product_id", "movement_date", "produced", "ordered", "stock")
 
 
+def order_fulfilment(wh: dict[str, DataFrame], files: DataFrame) -> DataFrame:
+    """The first day on which production covers each line, when a product's lines are served in order.
+
+    The queue goes by header date, file name, file id and row number. ``served_on`` is never before the order
+    date, and null while the line still waits. ``files`` (file_id, file_name) names the lines' files. Sums are
+    taken per day first and then inside each day, so that a product in high demand is spread over tasks.
+    """
+    lines = wh["order_lines"].join(wh["order_headers"].select("order_key", "order_number", "order_date"), "order_key")
+    lines = lines.join(files.select("file_id", "file_name"), "file_id", "left")
+    before = Window.partitionBy("product_key").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = lines.groupBy("product_key", "order_date").agg(F.sum("quantity").alias("wanted"))
+    days = days.select("product_key", "order_date", F.coalesce(F.sum("wanted").over(before), F.lit(0)).alias("earlier"))
+    queue = Window.partitionBy("product_key", "order_date").orderBy("file_name", "file_id", "row_number").rowsBetween(
+        Window.unboundedPreceding, 0)
+    lines = lines.join(days, ["product_key", "order_date"]).withColumn("needed", F.col("earlier") + F.sum("quantity").over(queue))
+    so_far = Window.partitionBy("product_key").orderBy("production_date").rowsBetween(Window.unboundedPreceding, 0)
+    made = wh["production"].groupBy("product_key", "production_date").agg(F.sum("quantity").alias("made"))
+    made = made.select("product_key", F.struct("production_date", F.sum("made").over(so_far).alias("total")).alias("day"))
+    # One entry per day with production, so the list is bounded by the calendar.
+    supply = made.groupBy("product_key").agg(F.sort_array(F.collect_list("day")).alias("supply"))
+    j = lines.join(supply, "product_key", "left").join(wh["products"].select("product_key", "product_id"), "product_key")
+    covered = F.get(F.filter("supply", lambda d: d["total"] >= F.col("needed")), F.lit(0))["production_date"]
+    served = F.when(F.col("needed") <= 0, F.col("order_date")).when(covered.isNotNull(), F.greatest(covered, "order_date"))
+    return j.select("file_id", "row_number", "order_number", "order_date", "product_id", "quantity", served.alias("served_on"))
+
+
+def sales_margin_summary(wh: dict[str, DataFrame]) -> DataFrame:
+    """Units, revenue, cost, margin and orders by month, region and product, and every total (null: all).
+
+    Lines are summed per order first; amounts are exact and rounded once.
+    """
+    lines = wh["order_lines"].join(wh["order_headers"].select("order_key", "order_number", "order_date", "reseller_id"), "order_key")
+    lines = lines.join(wh["resellers"].select("reseller_id", "region_id"), "reseller_id")
+    lines = lines.join(wh["products"].select("product_key", "product_id", "unit_cost"), "product_key")
+    quantity = F.col("quantity").cast("decimal(10,0)")
+    orders = lines.groupBy(F.trunc("order_date", "month").alias("month"), "region_id", "product_id", "order_number").agg(
+        F.sum("quantity").alias("units"), F.sum(quantity * F.col("unit_price")).alias("revenue"),
+        F.sum(quantity * F.col("unit_cost")).alias("cost"))
+
+    def amount(c) -> Column:
+        return F.round(c, 2).cast("decimal(38,2)")
+
+    revenue, cost = F.sum("revenue"), F.sum("cost")
+    return orders.cube("month", "region_id", "product_id").agg(
+        F.sum("units").cast("bigint").alias("units"), amount(revenue).alias("revenue"), amount(cost).alias("cost"),
+        amount(revenue - cost).alias("margin"), F.count_distinct("order_number").alias("order_count"))
+
+
 def stock_flags(wh: dict[str, DataFrame]) -> DataFrame:
     return stock(wh).withColumn("is_negative", F.col("stock") < 0).orderBy("product_id")
 
