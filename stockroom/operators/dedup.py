@@ -1,6 +1,6 @@
-"""Keep the first of equal rows, and report which row each removed one repeats.
+"""Find the first of equal rows.
 
-Both operators group with a partial (map-side) aggregate and join the winner
+Groups are formed with a partial (map-side) aggregate and the winner is joined
 back, rather than sorting each group in a window: a group of copies holding a
 large share of all rows is then split by adaptive skew-join handling instead
 of landing in one task.
@@ -25,15 +25,3 @@ def first_of_groups(df: DataFrame, keys: list[str], order: list[str], prefix: st
     joined = df.join(g, cond, "inner")
     return joined.select(
         *[df[c] for c in df.columns], *[F.col("_first")[c].alias(prefix + c) for c in order])
-
-
-def split_first(df: DataFrame, keys: list[str], order: list[str], identity: list[str]):
-    """(kept, removed): kept rows are the first of their group; removed rows carry first_* columns."""
-    tagged = first_of_groups(df, keys, order)
-    is_first = F.lit(True)
-    for c in identity:
-        is_first = is_first & F.col(c).eqNullSafe(F.col("first_" + c))
-    tagged = tagged.withColumn("_is_first", is_first)
-    kept = tagged.where("_is_first").select(*df.columns)
-    removed = tagged.where(~F.col("_is_first")).drop("_is_first")
-    return kept, removed

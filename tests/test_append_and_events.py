@@ -7,7 +7,7 @@ from stockroom.jobs.warehouse_jobs import append_masters
 from stockroom.operators.master import type_master
 from stockroom.plans import batch
 from stockroom.sinks.audit import AuditLog
-from stockroom.sinks.warehouse import Warehouse
+from stockroom.sinks.warehouse import SCHEMAS, TABLES, Warehouse
 from tests.inbox_fixture import FILES, make_inbox, make_masters
 
 RUN_AT = dt.datetime(2026, 1, 1, 6, 0)
@@ -37,6 +37,15 @@ def test_append_skips_logs_and_counts(spark, scratch):
     assert counts["resellers"] == 1 and [tuple(r) for r in skipped.collect()] == [("resellers", 7, "primary_key")]
 
 
+def test_bootstrap_forgets_a_lost_warehouse(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    lost = wh.begin()
+    wh.write(lost, "marks", spark.createDataFrame([("region_master", 12)], SCHEMAS["marks"]))
+    assert wh.bootstrap() and not wh.bootstrap()
+    assert wh.marks() == {} and all(df.isEmpty() for df in wh.tables().values())
+    assert all(wh._exists(t) for t in TABLES) and len(wh.committed_ids()) == 1
+
+
 def test_batch_logs_structure_and_goes_on_after_a_failed_step(spark, scratch, monkeypatch):
     def broken(*_):
         raise RuntimeError("no views today")

@@ -7,6 +7,7 @@ from stockroom.operators import reports
 from stockroom.operators.feed import clean_feed
 from stockroom.operators.master import clean_masters
 from stockroom.plans.batch import StopBeforeCommit, run_batch
+from stockroom.sinks.audit import AuditLog
 from stockroom.sinks.export import read_lines
 from stockroom.sinks.warehouse import Warehouse
 from stockroom.sources.inbox import Inbox, scan_inbox
@@ -85,6 +86,14 @@ def test_batch_loads_reports_and_exports(spark, scratch):
     assert at == [(101, "widget", 50, 5, 45), (102, "gadget", 80, 3, 77)]
     latest = [tuple(r) for r in reports.stock(tables, "2100-01-01").collect()]
     assert latest == stock
+    ordered = [("côte-verte", 101, "widget", 5), ("côte-verte", 102, "gadget", 3), ("ile-basse", 101, "widget", 7), ("ile-basse", 102, "gadget", 1)]
+    assert [tuple(r) for r in reports.orders_by_region(tables).collect()] == ordered
+    late = [tuple(r) for r in reports.orders_by_region(tables, "2025-07-12").collect()]
+    assert late == [("ile-basse", 101, "widget", 4), ("ile-basse", 102, "gadget", 1)]
+    approx = {r.region_id: (r.revenue, r.approx_order_count) for r in reports.order_count_by_region_approx(tables).collect()}
+    assert approx == {1: (Decimal("64.50"), 1.0), 2: (Decimal("6.75"), 1.0), 3: (Decimal("14.33"), 1.0)}
+    # Marks pass rows that only lack a parent or break a storage limit.
+    assert wh.marks() == {"region_master": 4, "reseller_master": 5, "product_master": 102, "production_runs": 5}
     # Every line of C13 attaches to the header whose first row arrived last.
     lines = tables["order_lines"].join(tables["order_headers"], "order_key").where("order_number = 'c13'")
     assert {(r.order_date, r.reseller_id) for r in lines.collect()} == {(dt.date(2025, 7, 14), 3)}
@@ -126,10 +135,11 @@ def test_restart_after_stop_equals_one_run(spark, scratch):
     wh_b = Warehouse(spark, scratch + "/b/wh")
     try:
         run_batch(spark, make_inbox(spark, FILES), make_masters(spark), wh_b, AS_OF, RUN_AT, None,
-                  stop_after="order_headers")
+                  stop_after="audit")
     except StopBeforeCommit:
         pass
     assert wh_b.committed_ids() == [] and wh_b.marks() == {}
+    assert AuditLog(spark, wh_b.root).read().isEmpty()  # events belong to their commit
     run_batch(spark, make_inbox(spark, FILES), make_masters(spark), wh_b, AS_OF, RUN_AT, None)
 
     def lines(wh):

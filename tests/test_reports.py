@@ -19,6 +19,33 @@ def warehouse(spark):
     }
 
 
+def test_lines_are_served_in_order(spark):
+    """Made-up queue: 5 units on May 2 and 4 on May 6 against orders of 3, 0, 4, 2 and 1."""
+    wh = {
+        "order_headers": spark.sql("select * from values (1L, 'a', date'2024-05-01'), (2L, 'b', date'2024-05-03'), (3L, 'c', date'2024-05-09') t(order_key, order_number, order_date)"),
+        "order_lines": spark.sql("select * from values (1L, 1L, 3, 1L, 1), (1L, 1L, 0, 2L, 1), (2L, 1L, 4, 1L, 2), (3L, 1L, 2, 1L, 3), (3L, 1L, 1, 1L, 4), (1L, 2L, 0, 1L, 5), (2L, 2L, 1, 1L, 6) t(order_key, product_key, quantity, file_id, row_number)"),
+        "production": spark.sql("select * from values (1L, 5, date'2024-05-02'), (1L, 4, date'2024-05-06') t(product_key, quantity, production_date)"),
+        "products": spark.sql("select * from values (1L, 10L), (2L, 20L) t(product_key, product_id)"),
+    }
+    files = spark.sql("select * from values (1L, 'b.csv'), (2L, 'a.csv') t(file_id, file_name)")
+    got = {(r.file_id, r.row_number): r.served_on and r.served_on.isoformat() for r in reports.order_fulfilment(wh, files).collect()}
+    # The line of no units comes first by its file's name, when nothing is needed yet.
+    assert got == {(2, 1): "2024-05-01", (1, 1): "2024-05-02", (1, 2): "2024-05-06", (1, 3): "2024-05-09", (1, 4): None, (1, 5): "2024-05-01", (1, 6): None}
+
+
+def test_margins_have_every_total(warehouse, spark):
+    costs = spark.sql("select 1L product_key, 1.005BD unit_cost union all select 2L, 0.10BD")
+    wh = warehouse | {"products": warehouse["products"].join(costs, "product_key")}
+    got = {(r.month and r.month.isoformat(), r.region_id, r.product_id): tuple(map(str, r[3:])) for r in reports.sales_margin_summary(wh).collect()}
+    desk, lamp, both = ("3", "7.50", "3.02", "4.49", "1"), ("1", "1.25", "0.10", "1.15", "1"), ("4", "8.75", "3.12", "5.64", "1")
+    assert got == {(m, r, p): total for m in ("2024-05-01", None) for r in (1, None) for p, total in ((10, desk), (20, lamp), (None, both))}
+
+
+def test_exports_use_a_decimal_comma(spark, scratch):
+    path = write_locale_csv(spark.sql("select 1.50BD amount, 2 n, 'a;b' name"), scratch, "comma.csv")
+    assert open(path.removeprefix("file:"), encoding="utf-8-sig").read() == 'amount;n;name\n1,50;2;"a;b"\n'
+
+
 def test_revenue_needs_no_products(warehouse):
     revenue = reports.revenue_by_region(warehouse)
     assert [tuple(map(str, r)) for r in revenue.collect()] == [("1", "North", "8.75", "1")]

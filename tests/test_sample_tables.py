@@ -18,7 +18,20 @@ def test_batch_conserves_rows(spark, sample):
     counts = {(r.table_name, r.stage): r.row_count for r in warehouse_jobs.batch_counts(spark, sample).collect()}
     for t in ["regions", "resellers", "products", "production", "order_lines"]:
         assert counts[(t, "extracted")] == counts[(t, "rejected")] + counts[(t, "loaded")]
-    assert counts[("order_lines", "loaded")] > 0
+    judged = cleaning_jobs.feed_judgement(spark, sample)
+    assert counts[("order_lines", "rejected")] == judged.where(F.col("reason").isNotNull()).count()
+    assert counts[("order_lines", "loaded")] == judged.where(F.col("reason").isNull()).count() > 0
+
+
+def test_an_export_can_be_repeated_at_once(spark, sample):
+    first, second = (report_jobs.revenue_2024_export_lines(spark, sample).orderBy("line_no").collect() for _ in range(2))
+    assert first == second and len(first) > 1
+
+
+def test_file_statistics_add_up(spark, sample):
+    rows = warehouse_jobs.file_statistics(spark, sample).collect()
+    assert all(r.rows_read == r.rows_rejected + r.rows_loaded for r in rows)
+    assert sum(r.rows_loaded for r in rows) == warehouse_jobs.warehouse_lines(spark, sample).count()
 
 
 def test_feed_judgement_covers_every_extracted_row(spark, sample):
