@@ -17,7 +17,7 @@ from stockroom.contracts import (
     FORBIDDEN_VALUE, INT_MAX, INT_MIN, ORDER_NUMBER_MAX, ORPHAN_KEY,
 )
 from stockroom.functions.parse import is_negative_text, parse_date, parse_decimal, parse_id, round_half_away
-from stockroom.functions.text import normalize_text, null_if_token
+from stockroom.functions.text import null_if_token
 from stockroom.operators.dedup import first_of_groups
 from stockroom.staging import saved
 

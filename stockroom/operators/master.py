@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import StringType
 
 from stockroom.contracts import (
     ALREADY_LOADED, COLUMNS_RENAMED, CONSTRAINT_VIOLATION, DUPLICATE_KEY, FORBIDDEN_VALUE, INT_MAX, INT_MIN,

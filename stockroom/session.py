@@ -42,8 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession, sub: str) -> str:
     """A folder for this library's durable intermediate tables.
 
-    It lies under the checkpoint folder or, where none is named, under Spark's warehouse folder;
-    executors reach both.
+    It lies under the checkpoint folder or, where none is named, under Spark's warehouse folder. On a
+    cluster that must not be a folder of one machine.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = checkpoint_root(spark)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
     return os.path.join(root.rstrip("/"), "stockroom", sub)

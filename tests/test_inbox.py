@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from stockroom.sources.inbox import scan_inbox, scanned_lines
 from tests.inbox_fixture import FILES, make_inbox
