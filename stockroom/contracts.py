@@ -94,6 +94,10 @@ FILE_UNREADABLE = "file_unreadable"
 MISSING_COLUMNS = "missing_columns"
 DOUBLED_COLUMNS = "doubled_columns"
 
+# What became of rows and files that were looked at again.
+LOADED = "loaded"
+FILE_REPLACED = "file_replaced"
+
 # Run milestones and alerts.
 SOURCE_READ = "source_read"
 SOURCE_UNAVAILABLE = "source_unavailable"

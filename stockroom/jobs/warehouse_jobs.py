@@ -15,14 +15,15 @@ from stockroom.contracts import (
 from stockroom.operators.constraints import split_by_constraints
 from stockroom.operators.master import clean_masters, missing_columns, type_master, value_rule_failed
 from stockroom.jobs.common import (
-    DEFAULT_AS_OF, DEFAULT_RUN_TIME, clean_batch, fresh_warehouse, inbox, loaded_warehouse, masters,
+    DEFAULT_AS_OF, DEFAULT_RUN_TIME, clean_batch, fresh_warehouse, inbox, loaded_warehouse, masters, scan,
 )
 from stockroom.operators.orders import (
     assign_keys, attach_lines, bucket_count, chosen_headers, key_headers, order_number_conflicts, split_order_headers,
     split_order_lines,
 )
 from stockroom.operators.returns import returned_lines
-from stockroom.plans.batch import StopBeforeCommit, load_masters, run_batch
+from stockroom.plans.batch import BatchResult, StopBeforeCommit, load_masters, run_batch
+from stockroom.plans.corrections import replace_corrected_files, retry_orphans
 from stockroom.sinks.audit import AuditLog, event_rows, events
 from stockroom.session import work_root
 from stockroom.sinks.returns import write_returned_files
@@ -131,21 +132,44 @@ FIRST_RUN_BEFORE = "2025-01-01"
 FIRST_RUN_IDS = {"reseller_master": 40, "product_master": 220, "production_runs": 1000}
 
 
-def two_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts per run, table and stage when new files and master rows arrive between two batches."""
+def _two_runs(spark: SparkSession, source_dir: str) -> tuple[Warehouse, str, list[BatchResult]]:
+    """A new warehouse after two batches, the second over files and master rows that arrived in between."""
     wh, root = fresh_warehouse(spark, "two-runs")
     ib, ms = inbox(spark, source_dir), masters(spark, source_dir)
     early_files = ib.only_files(ib.files.where(F.col("modified_at").cast("timestamp_ntz") < F.lit(FIRST_RUN_BEFORE).cast("timestamp_ntz")))
     early_rows = {c.source: ms[c.source].where(F.col(c.key) <= FIRST_RUN_IDS[c.source]) if c.source in FIRST_RUN_IDS
                   else ms[c.source] for c in MASTER_CONTRACTS if c.source in ms}
-    rows = []
-    for run, files, tables in [(1, early_files, early_rows), (2, ib, ms)]:
-        when = DEFAULT_RUN_TIME + dt.timedelta(days=run - 1)
-        res = run_batch(spark, files, tables, wh, DEFAULT_AS_OF, when, root + "/export")
-        rows += [(run, t, s, int(n)) for (t, s), n in sorted(res.counts.items())]
+    results = [run_batch(spark, files, tables, wh, DEFAULT_AS_OF, DEFAULT_RUN_TIME + dt.timedelta(days=day), root + "/export")
+               for day, (files, tables) in enumerate([(early_files, early_rows), (ib, ms)])]
+    return wh, root, results
+
+
+def two_run_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts per run, table and stage when new files and master rows arrive between two batches."""
+    _, _, results = _two_runs(spark, source_dir)
+    rows = [(run, t, s, int(n)) for run, res in enumerate(results, 1) for (t, s), n in sorted(res.counts.items())]
     return spark.createDataFrame(rows, "run int, table_name string, stage string, row_count bigint")
 
 
+def retried_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What becomes of rows kept aside for unknown keys by two batches, once the second brought master rows."""
+    wh, root, _ = _two_runs(spark, source_dir)
+    return retry_orphans(wh, DEFAULT_RUN_TIME + dt.timedelta(days=2), root + "/export")
+
+
+def corrected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines in the warehouse after later versions of inbox files replaced the first ones, which a batch had loaded."""
+    wh, root = fresh_warehouse(spark, "corrected")
+    ib = inbox(spark, source_dir)
+    accepted = scan(spark, source_dir).manifest.where("status = 'accepted'")
+    first = accepted.groupBy("file_name").agg(F.min_by("file_id", F.struct("modified_at", "file_id")).alias("file_id"))
+    later = accepted.select("file_id").join(first, "file_id", "left_anti")
+    run_batch(spark, ib.only_files(ib.files.join(later, "file_id", "left_anti")), masters(spark, source_dir), wh, DEFAULT_AS_OF,
+              DEFAULT_RUN_TIME, root + "/export")
+    replace_corrected_files(ib, wh, DEFAULT_AS_OF, DEFAULT_RUN_TIME + dt.timedelta(days=1), root + "/export")
+    return loaded_lines(wh.tables())
+
+
 def audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lw = loaded_warehouse(spark, source_dir)
     return AuditLog(spark, lw.warehouse.root).counts()

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.contracts import (
-    BAD_FORMAT, FILE_READ, FILE_UNREADABLE, MASTER_CONTRACTS, NEGATIVE_STOCK, NO_INPUT, SOURCE_READ,
-    STAGE_DONE, STAGE_FAILED, VIEW_NAMES,
+    BAD_FORMAT, FILE_READ, FILE_UNREADABLE, MASTER_CONTRACTS, NEGATIVE_STOCK, NO_INPUT, ORPHAN_KEY,
+    SOURCE_READ, STAGE_DONE, STAGE_FAILED, VIEW_NAMES,
 )
 from stockroom.operators import reports
 from stockroom.operators.feed import clean_feed, format_errors, loadable_quantity
@@ -151,6 +151,7 @@ def run_batch(spark: SparkSession, inbox: Inbox, masters: dict[str, DataFrame],
     clean_counts = {t: df.count() for t, df in batch_keys.items()}
     feed_clean_n = feed_clean.count()
     marks_rows = new_marks(judged)
+    wh.write(attempt, "kept_rows", tagged.where(F.col("reason") == ORPHAN_KEY))
 
     if feed_clean_n == 0 and sum(clean_counts.values()) == 0:
         for t in COUNT_TABLES:
@@ -253,15 +254,19 @@ def load_orders(wh: Warehouse, attempt, committed: dict[str, DataFrame], feed_cl
 
 
 def keyed_orders(committed: dict[str, DataFrame], feed_clean: DataFrame, lookup: DataFrame,
-                 *also: str) -> tuple[DataFrame, DataFrame]:
+                 *also: str, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Headers and lines of clean rows as the warehouse stores them, with keys above those it holds.
 
-    Both keep the columns ``also``, on which the rows of an order number agree.
+    Both keep the columns ``also``, on which the rows of an order number agree. Lines of an order number in
+    ``known`` (order_number, order_date, reseller_id, order_key) attach to that header and give no other.
     """
     buckets = bucket_count(feed_clean.count())
-    headers = key_headers(split_order_headers(feed_clean, *also), _max(committed["order_headers"], "order_key"), buckets)
+    new = feed_clean if known is None else feed_clean.join(known.select("order_number"), "order_number", "left_anti")
+    headers = key_headers(split_order_headers(new, *also), _max(committed["order_headers"], "order_key"), buckets)
     headers = saved(headers)  # the warehouse keeps no file names, which decide the header that lines attach to
     chosen = chosen_headers(headers)
+    if known is not None:
+        chosen = chosen.select(known.columns).unionByName(known)
     lines = saved(attach_lines(feed_clean, chosen).join(lookup, "product_id"))  # read twice to number them
     lines = assign_keys(lines, "line_key", ["file_id", "row_number"], ["file_name", "file_id", "row_number"],
                         _max(committed["order_lines"], "line_key"), buckets)

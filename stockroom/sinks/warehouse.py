@@ -5,12 +5,16 @@ Layout under ``root``::
     <table>/commit_id=<id>/part-*.parquet   the six warehouse tables
     marks/commit_id=<id>/                    high-water mark per master source table
     consumed_files/commit_id=<id>/           inbox files the batch consumed
+    replaced_files/commit_id=<id>/           consumed files that a later version replaced
+    kept_rows/commit_id=<id>/                feed rows kept aside until their reseller and product are known
+    withdrawn_orders, released_rows          keys that hide orders and kept rows of earlier commits
     _commits/commit_id=<id>/                 one row per committed batch, written last
 
 Each attempt writes under a fresh commit id and writes its commit row last.
 Readers only see rows whose commit id has a commit row, so an attempt that
 stopped before committing is invisible, and a retry writes under a new id
-without touching what the stopped attempt left behind.
+without touching what the stopped attempt left behind.  Files are never rewritten:
+a commit takes rows away by listing their keys.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +40,21 @@ SCHEMAS = {
                    "unit_price decimal(18,4), file_id bigint, row_number int",
     "marks": "source_table string, last_id bigint",
     "consumed_files": "file_id bigint, file_name string, size_bytes bigint, modified_at timestamp_ntz",
+    "replaced_files": "file_id bigint",
+    "kept_rows": "file_id bigint, file_name string, row_number int, order_number string, order_date date, "
+                 "reseller_id bigint, product_id bigint, quantity decimal(18,4), unit_price decimal(18,4)",
+    "withdrawn_orders": "order_key bigint",
+    "released_rows": "file_id bigint, row_number int",
     "_commits": "batch_id bigint, committed_at timestamp_ntz, run_label string",
 }
 
+# Tables from which a later commit can take rows: the table that lists them, and its key.
+HIDDEN_BY = {
+    "order_headers": ("withdrawn_orders", ["order_key"]),
+    "order_lines": ("withdrawn_orders", ["order_key"]),
+    "kept_rows": ("released_rows", ["file_id", "row_number"]),
+}
+
 TABLES = ["regions", "resellers", "products", "production", "order_headers", "order_lines"]
 
 
@@ -86,10 +104,19 @@ class Warehouse:
         return bool(self.committed_ids())
 
     def by_commit(self, name: str, ids: list[str] | None = None) -> DataFrame:
-        """Committed rows of a table with their commit_id."""
+        """Committed rows of a table with their commit_id, without those that a later commit took away."""
         ids = self.committed_ids() if ids is None else ids
-        return self._read_all(name).where(F.col("commit_id").isin(ids)) if ids else \
-            self.spark.createDataFrame([], _schema(name))
+        if not ids:
+            return self.spark.createDataFrame([], _schema(name))
+        rows = self._read_all(name).where(F.col("commit_id").isin(ids))
+        listed, key = HIDDEN_BY.get(name, (None, []))
+        if listed is None or not self._exists(listed):
+            return rows
+        # Commit ids sort by batch number, so a key hides only what was there before it.
+        hidden = self._read_all(listed).where(F.col("commit_id").isin(ids)).groupBy(*[F.col(k).alias("_" + k) for k in key]).agg(
+            F.max("commit_id").alias("_hidden_by"))
+        same = [F.col(k) == F.col("_" + k) for k in key]
+        return rows.join(hidden, reduce(and_, same, F.col("commit_id") < F.col("_hidden_by")), "left_anti")
 
     def table(self, name: str, ids: list[str] | None = None) -> DataFrame:
         """Committed rows of a table, without the commit column."""
