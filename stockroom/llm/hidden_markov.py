@@ -20,7 +20,7 @@ FREQUENT, SHARED = 4096, 4096
 CLASSES = FREQUENT + SHARED
 #: Words whose counts are sent to every task, at most; the others' are joined.
 LISTED = 1 << 19
-#: In training, words are taken in pieces of this length.
+#: Training goes through a text's pieces of this many words side by side. Results don't depend on it.
 PIECE = 256
 
 
@@ -119,34 +119,76 @@ class Model:
         return cls(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), emit / emit.sum(axis=0))
 
 
+def _ways_through(model: Model, codes: np.ndarray, active: list[int]) -> np.ndarray:
+    """Weight of all ways through each piece by its first and last state, up to a factor of the piece."""
+    weight = model.emit / model.emit.max(axis=1, keepdims=True)
+    ways = weight[codes[0]][:, :, None] * np.eye(STATES)
+    for t, a in enumerate(active[1:], 1):
+        ways[:a] = (ways[:a].reshape(-1, STATES) @ model.move).reshape(a, STATES, STATES) * weight[codes[t, :a], None, :]
+        if t % 16 == 0:
+            ways[:a] /= ways[:a].sum(axis=(1, 2), keepdims=True)
+    return ways
+
+
+def _edges(model: Model, ways: np.ndarray, rank: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """States where pieces meet: before each piece's first word, after its last, and the backward weights there.
+
+    A piece is the `rank`-th of its text and follows the piece `before`.
+    """
+    prior, last, ahead = np.tile(model.start, (len(rank), 1)), np.empty((len(rank), STATES)), np.ones((len(rank), STATES))
+    steps = np.split(np.argsort(rank, kind="stable"), np.cumsum(np.bincount(rank))[:-1])
+    for r, at in enumerate(steps):
+        if r:
+            prior[at] = last[before[at]] @ model.move
+        end = (prior[at, None, :] @ ways[at])[:, 0]
+        last[at] = end / end.sum(axis=1, keepdims=True)
+    for at in steps[:0:-1]:
+        weight = (ways[at] @ ahead[at, :, None])[:, :, 0] @ model.move.T
+        ahead[before[at]] = weight / weight.sum(axis=1, keepdims=True)
+    return prior, last, ahead / (last * ahead).sum(axis=1, keepdims=True)
+
+
 def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """Forward-backward over texts of classes: expected emissions, then moves, then starts, by state."""
-    pieces = sorted((t[k : k + PIECE] for t in texts for k in range(0, len(t), PIECE)), key=len, reverse=True)
-    lengths = np.array([len(p) for p in pieces])
+    """Forward-backward over whole texts of classes: expected emissions, then moves, then starts, by state.
+
+    The ways through each piece of a text tell the exact states at its edges; then all pieces run at once.
+    """
+    pieces = [(t[k : k + PIECE], k // PIECE) for t in texts for k in range(0, len(t), PIECE)]
+    order = np.argsort([-len(p) for p, _ in pieces], kind="stable")
+    lengths, rank = np.array([len(pieces[k][0]) for k in order]), np.array([pieces[k][1] for k in order])
+    place = np.argsort(order)
+    before = place[order - 1]  # of no meaning for a text's first piece
     codes = np.zeros((PIECE, len(pieces)), np.int64)
-    for k, p in enumerate(pieces):
-        codes[: len(p), k] = p
+    for k, p in enumerate(order):
+        codes[: lengths[k], k] = pieces[p][0]
     active = [int(np.searchsorted(-lengths, -t)) for t in range(lengths[0])]  # pieces longer than t
+    later = np.flatnonzero(rank)
+    if len(later):
+        prior, last, ends = _edges(model, _ways_through(model, codes, active), rank, before)
+    else:
+        prior, ends = model.start, np.ones((len(pieces), STATES))
     seen, forward, scale = [], [], []
     for t, a in enumerate(active):
         seen.append(model.emit[codes[t, :a]])
-        now = (forward[-1][:a] @ model.move if t else model.start) * seen[t]
+        now = (forward[-1][:a] @ model.move if t else prior) * seen[t]
         scale.append(now.sum(axis=1, keepdims=True))
         forward.append(now / scale[t])
     out, moves = np.zeros((CLASSES + STATES + 1, STATES)), np.zeros((STATES, STATES))
-    behind = np.ones((active[-1], STATES))
-    shares = [forward[-1]]
+    behind = ends[: active[-1]]
+    shares = [forward[-1] * behind]
     for t in range(len(active) - 1, 0, -1):
         a = active[t]
         ahead = seen[t] * behind / scale[t]
         moves += forward[t - 1][:a].T @ ahead
-        behind = np.ones((active[t - 1], STATES))
+        behind = ends[: active[t - 1]].copy()
         behind[:a] = ahead @ model.move.T
         shares.append(forward[t - 1] * behind)
+    if len(later):
+        moves += last[before[later]].T @ (seen[0] * behind / scale[0])[later]
     flat, share = np.concatenate([codes[t, :a] for t, a in enumerate(active)][::-1]), np.concatenate(shares)
     for s in range(STATES):
         out[:CLASSES, s] = np.bincount(flat, share[:, s], CLASSES)
-    out[CLASSES:-1], out[-1] = moves * model.move, shares[-1].sum(axis=0)
+    out[CLASSES:-1], out[-1] = moves * model.move, shares[-1][rank == 0].sum(axis=0)
     return out
 
 

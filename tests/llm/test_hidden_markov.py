@@ -26,6 +26,19 @@ def test_forward_recursion_and_expected_counts_match_enumeration():
     assert np.allclose(counts[:10], 2 * emitted / total) and np.allclose(counts[hm.CLASSES : -1], 2 * moved / total)
 
 
+def test_expected_counts_do_not_depend_on_pieces(monkeypatch):
+    rng = np.random.default_rng(2)
+    emit = rng.random((hm.CLASSES, hm.STATES)) ** 8
+    model = hm.Model(rng.dirichlet(np.ones(hm.STATES)), rng.dirichlet(np.ones(hm.STATES) / 4, hm.STATES), emit / emit.sum(axis=0))
+    texts = [rng.integers(0, hm.CLASSES, n).astype(np.uint16) for n in (1, 40, 7, 8, 9, 161, 16, 1)]
+    monkeypatch.setattr(hm, "PIECE", 1000)
+    whole = hm.expected_counts(model, texts)
+    assert whole[: hm.CLASSES].sum() == pytest.approx(sum(map(len, texts))) and whole[-1].sum() == pytest.approx(len(texts))
+    for piece in (1, 8, 50):
+        monkeypatch.setattr(hm, "PIECE", piece)
+        assert np.allclose(hm.expected_counts(model, texts), whole)
+
+
 def test_scores_of_small_corpus(spark, monkeypatch):
     monkeypatch.setattr(hm, "LISTED", 6)  # most counts are joined
     rng = np.random.default_rng(1)
