@@ -119,33 +119,46 @@ class Model:
         return cls(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / STATES) + 0.9 * np.eye(STATES), emit / emit.sum(axis=0))
 
 
-def _ways_through(model: Model, codes: np.ndarray, active: list[int]) -> np.ndarray:
-    """Weight of all ways through each piece by its first and last state, up to a factor of the piece."""
-    weight = model.emit / model.emit.max(axis=1, keepdims=True)
-    ways = weight[codes[0]][:, :, None] * np.eye(STATES)
-    for t, a in enumerate(active[1:], 1):
-        ways[:a] = (ways[:a].reshape(-1, STATES) @ model.move).reshape(a, STATES, STATES) * weight[codes[t, :a], None, :]
-        if t % 16 == 0:
-            ways[:a] /= ways[:a].sum(axis=(1, 2), keepdims=True)
-    return ways
-
-
-def _edges(model: Model, ways: np.ndarray, rank: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ways_through(model: Model, codes: np.ndarray) -> np.ndarray:
+    """Weight of all ways from the state before each piece (a column of `codes`) to its last, up to a factor of the piece."""
+    weight = (model.emit / model.emit.max(axis=1, keepdims=True)).astype(np.float32)
+    step, n = np.ascontiguousarray(model.move.T, np.float32), codes.shape[1]
+    ways, moved = np.repeat(np.eye(STATES, dtype=np.float32)[:, :, None], n, axis=2), np.empty((STATES, STATES, n), np.float32)
+    for t, now in enumerate(codes):
+        np.matmul(step, ways.reshape(STATES, -1), out=moved.reshape(STATES, -1))
+        np.multiply(moved, np.ascontiguousarray(weight.take(now, axis=0).T)[:, None], out=ways)
+        if t % 4 == 3:  # before single precision runs out
+            ways /= ways.sum(axis=(0, 1))
+    return ways.transpose(2, 1, 0).astype(np.float64)
+
+
+def _edges(model: Model, codes: np.ndarray, lengths: np.ndarray, rank: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """States where pieces meet: before each piece's first word, after its last, and the backward weights there.
 
-    A piece is the `rank`-th of its text and follows the piece `before`.
+    A piece is the `rank`-th of its text and follows the piece `before`; all but first pieces have full length.
     """
-    prior, last, ahead = np.tile(model.start, (len(rank), 1)), np.empty((len(rank), STATES)), np.ones((len(rank), STATES))
-    steps = np.split(np.argsort(rank, kind="stable"), np.cumsum(np.bincount(rank))[:-1])
-    for r, at in enumerate(steps):
-        if r:
-            prior[at] = last[before[at]] @ model.move
-        end = (prior[at, None, :] @ ways[at])[:, 0]
+    prior, last, ahead = np.tile(model.start, (len(rank), 1)), np.ones((len(rank), STATES)), np.ones((len(rank), STATES))
+    first = np.sort(before[rank == 1])  # by falling length, as all pieces
+    now = prior[first]
+    for t in range(lengths[first[0]]):
+        a = int(np.searchsorted(-lengths[first], -t))
+        now[:a] = (now[:a] @ model.move if t else now[:a]) * model.emit[codes[t, first[:a]]]
+        now[:a] /= now[:a].sum(axis=1, keepdims=True)
+    last[first] = now
+    later = np.flatnonzero(rank)
+    ways = _ways_through(model, codes[:, later])
+    steps = np.split(np.argsort(rank[later], kind="stable"), np.cumsum(np.bincount(rank[later])[1:])[:-1])
+    for k in steps:
+        at = later[k]
+        prior[at] = last[before[at]] @ model.move
+        end = (last[before[at], None, :] @ ways[k])[:, 0]
         last[at] = end / end.sum(axis=1, keepdims=True)
-    for at in steps[:0:-1]:
-        weight = (ways[at] @ ahead[at, :, None])[:, :, 0] @ model.move.T
-        ahead[before[at]] = weight / weight.sum(axis=1, keepdims=True)
-    return prior, last, ahead / (last * ahead).sum(axis=1, keepdims=True)
+    for k in reversed(steps):
+        weight = (ways[k] @ ahead[later[k], :, None])[:, :, 0]
+        ahead[before[later[k]]] = weight / weight.sum(axis=1, keepdims=True)
+    some = np.union1d(first, later)
+    ahead[some] /= (last[some] * ahead[some]).sum(axis=1, keepdims=True)
+    return prior, last, ahead
 
 
 def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -153,7 +166,7 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
 
     The ways through each piece of a text tell the exact states at its edges; then all pieces run at once.
     """
-    pieces = [(t[k : k + PIECE], k // PIECE) for t in texts for k in range(0, len(t), PIECE)]
+    pieces = [(t[max(k - PIECE, 0) : k], r) for t in texts for r, k in enumerate(range((len(t) - 1) % PIECE + 1, len(t) + 1, PIECE))]
     order = np.argsort([-len(p) for p, _ in pieces], kind="stable")
     lengths, rank = np.array([len(pieces[k][0]) for k in order]), np.array([pieces[k][1] for k in order])
     place = np.argsort(order)
@@ -164,14 +177,14 @@ def expected_counts(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     active = [int(np.searchsorted(-lengths, -t)) for t in range(lengths[0])]  # pieces longer than t
     later = np.flatnonzero(rank)
     if len(later):
-        prior, last, ends = _edges(model, _ways_through(model, codes, active), rank, before)
+        prior, last, ends = _edges(model, codes, lengths, rank, before)
     else:
         prior, ends = model.start, np.ones((len(pieces), STATES))
-    seen, forward, scale = [], [], []
+    seen, forward, scale, one = [], [], [], np.ones((STATES, 1))
     for t, a in enumerate(active):
-        seen.append(model.emit[codes[t, :a]])
+        seen.append(model.emit.take(codes[t, :a], axis=0))
         now = (forward[-1][:a] @ model.move if t else prior) * seen[t]
-        scale.append(now.sum(axis=1, keepdims=True))
+        scale.append(now @ one)
         forward.append(now / scale[t])
     out, moves = np.zeros((CLASSES + STATES + 1, STATES)), np.zeros((STATES, STATES))
     behind = ends[: active[-1]]

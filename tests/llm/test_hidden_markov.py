@@ -36,7 +36,7 @@ def test_expected_counts_do_not_depend_on_pieces(monkeypatch):
     assert whole[: hm.CLASSES].sum() == pytest.approx(sum(map(len, texts))) and whole[-1].sum() == pytest.approx(len(texts))
     for piece in (1, 8, 50):
         monkeypatch.setattr(hm, "PIECE", piece)
-        assert np.allclose(hm.expected_counts(model, texts), whole)
+        assert np.allclose(hm.expected_counts(model, texts), whole, rtol=1e-4, atol=1e-5)
 
 
 def test_scores_of_small_corpus(spark, monkeypatch):
