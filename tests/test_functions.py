@@ -1,9 +1,13 @@
+import re
+
 from pyspark.sql import functions as F
 
-from stockroom.contracts import alias_pairs
+from stockroom.contracts import FEED_TARGETS, alias_pairs
 from stockroom.functions.csv import split_cells, unquote_all
 from stockroom.functions.parse import is_negative_text, parse_date, parse_decimal, parse_id
 from stockroom.functions.text import fold_header, fold_header_py, normalize_text, null_if_token
+from stockroom.operators.feed import tag_value_rules, type_feed
+from stockroom.staging import saved
 
 
 def one_col(spark, values, expr):
@@ -60,3 +64,13 @@ def test_split_cells_honours_quotes(spark):
     assert rows[0].c == ["a", "b,c", "", 'd"e']
     assert rows[1].c == ["x", ""]
     assert len(rows[2].c) == 2 and rows[2].c[1].startswith('a, b "c"')
+
+
+def test_code_for_a_feed_row_stays_small_enough_to_compile(spark, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which makes a row many times slower."""
+    cells = ", ".join(f"{c} string" for c in FEED_TARGETS)
+    rows = saved(spark.createDataFrame(
+        [], f"file_id long, file_name string, modified_at timestamp, row_number int, {cells}, extra map<string,string>"))
+    tag_value_rules(type_feed(rows), "2026-01-01").drop("missing", "reasons").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
