@@ -33,6 +33,23 @@ def test_lines_are_served_in_order(spark):
     assert got == {(2, 1): "2024-05-01", (1, 1): "2024-05-02", (1, 2): "2024-05-06", (1, 3): "2024-05-09", (1, 4): None, (1, 5): "2024-05-01", (1, 6): None}
 
 
+def test_lines_meet_only_the_production_of_their_turn(spark):
+    """Made-up queue: a unit made on each of 100 days, against orders of 2 units a day for 30 days, the last also of none."""
+    made = spark.range(100).selectExpr("1L product_key", "1 quantity", "date_add(date'2024-01-01', cast(id as int)) production_date")
+    lines = spark.range(30).selectExpr("1L product_key", "2 quantity", "date_add(date'2024-01-01', cast(id as int)) order_date")
+    days = reports.days_in_queue(lines, made).collect()
+    assert len(days) == 30 and max(len(d.supply) for d in days) == 3
+    wh = {
+        "order_headers": lines.selectExpr("datediff(order_date, date'2024-01-01') + 1L order_key", "'a' order_number", "order_date"),
+        "order_lines": lines.selectExpr("datediff(order_date, date'2024-01-01') + 1L order_key", "1L product_key", "quantity", "1L file_id", "1 row_number")
+        .union(spark.sql("select 30L, 1L, 0, 1L, 0")),
+        "production": made, "products": spark.sql("select 1L product_key, 10L product_id"),
+    }
+    served = reports.order_fulfilment(wh, spark.sql("select 1L file_id, 'a.csv' file_name")).selectExpr(
+        "datediff(order_date, date'2024-01-01') day", "quantity", "datediff(served_on, date'2024-01-01') served").collect()
+    assert {tuple(r) for r in served} == {(d, 2, 2 * d + 1) for d in range(30)} | {(29, 0, 57)}
+
+
 def test_margins_have_every_total(warehouse, spark):
     costs = spark.sql("select 1L product_key, 1.005BD unit_cost union all select 2L, 0.10BD")
     wh = warehouse | {"products": warehouse["products"].join(costs, "product_key")}
