@@ -150,3 +150,17 @@ def test_restart_after_stop_equals_one_run(spark, scratch):
     assert lines(wh_a) == lines(wh_b)
     keys = wh_b.table("order_lines").select("line_key")
     assert keys.distinct().count() == keys.count()
+
+
+def test_line_keys_follow_file_and_row(spark, scratch, monkeypatch):
+    """Keys with gaps spare moving the lines; where file ids lie too far apart for them, keys have no gaps."""
+    def keys(name):
+        wh = Warehouse(spark, f"{scratch}/{name}")
+        run_batch(spark, make_inbox(spark, FILES), make_masters(spark), wh, AS_OF, RUN_AT, None)
+        return [(r.file_id, r.row_number, r.line_key) for r in wh.table("order_lines").orderBy("file_id", "row_number").collect()]
+
+    near = [k for *_, k in keys("near")]
+    assert near == sorted(set(near)) and near[0] > 0
+    monkeypatch.setattr("stockroom.plans.batch.LARGEST_KEY", 0)
+    far = [k for *_, k in keys("far")]
+    assert sorted(far) == list(range(1, len(near) + 1))
